@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 def read_table_stream(spark: SparkSession, folder: str, schema: StructType,
                       glob: str | None = None, max_files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """Files of ``folder`` (optionally only those matching ``glob``) as a stream."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """Files under ``folder`` (optionally only those matching ``glob``) as a stream."""
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
