@@ -85,18 +85,25 @@ def fit_text_features(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
     return Pipeline(stages=stages).fit(df)
 
 
-def vector_entries(vector: Column | str) -> Column:
-    """``array<struct<bucket:int, value:double>>`` of the stored entries of an ML vector.
+def parse_vector(vector: Column | str) -> Column:
+    """``struct<type, size, indices, values>`` of an ML vector (read through its JSON form)."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON)["v"]
+
+
+_ENTRIES = "array<struct<bucket:int,value:double>>"
 
-    A sparse vector yields its stored indices and values; a dense one its
-    non-zero slots.
+
+def vector_entries(parsed: Column) -> Column:
+    """``array<struct<bucket, value>>`` of the stored entries of a parsed vector.
+
+    A sparse vector yields its stored indices and values; a dense one every
+    slot.  ``parsed`` should be a column computed once per row
+    (``parse_vector``), since it is referenced more than once.
     """
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON)["v"]
-    sparse = F.transform(parsed["indices"], lambda i, k: F.struct(
-        i.alias("bucket"), parsed["values"][k].alias("value")))
-    dense = F.filter(F.transform(parsed["values"], lambda v, k: F.struct(
-        k.alias("bucket"), v.alias("value"))), lambda e: e["value"] != 0)
+    sparse = F.arrays_zip(parsed["indices"], parsed["values"]).cast(_ENTRIES)
+    dense = F.arrays_zip(F.sequence(F.lit(0), F.size(parsed["values"]) - 1),
+                         parsed["values"]).cast(_ENTRIES)
     return F.when(parsed["type"] == 0, sparse).otherwise(dense)
 
 
@@ -111,8 +118,9 @@ def long_form(df: DataFrame, columns: dict[str, str], key: str = KEY,
 def bucket_rows(df: DataFrame, vectors: dict[str, str], key: str = KEY,
                 value: str = "tf") -> DataFrame:
     """``(key, source, bucket, value)`` for each stored entry of each source's vector."""
-    entries = long_form(df, vectors, key, "v")
-    return entries.select(key, "source", F.inline(vector_entries("v"))).select(
+    entries = long_form(df, vectors, key, "v").select(key, "source",
+                                                      parse_vector("v").alias("_parsed"))
+    return entries.select(key, "source", F.inline(vector_entries(F.col("_parsed")))).select(
         key, "source", "bucket", F.col("value").alias(value))
 
 
