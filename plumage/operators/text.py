@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +79,22 @@ def term_frequency_stages(source: str, num_features: int = NUM_FEATURES) -> list
 
 def fit_text_features(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
                       num_features: int = NUM_FEATURES) -> PipelineModel:
-    """Fit the four text stages of every source on ``df`` (one IDF pass per source)."""
+    """Fit the four text stages of every source on ``df``.
+
+    Term counts of all sources are computed in one pass and persisted, so
+    each IDF fit reads the sparse counts instead of tokenising the text again.
+    """
+    tf_stages = [st for s in sources for st in term_frequency_stages(s, num_features)]
+    counts = PipelineModel(stages=tf_stages).transform(df).select(
+        *[TextColumns(s).tf for s in sources]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        idfs = [idf(s).fit(counts) for s in sources]
+    finally:
+        counts.unpersist()
     stages: list = []
-    for s in sources:
-        stages += term_frequency_stages(s, num_features) + [idf(s)]
-    return Pipeline(stages=stages).fit(df)
+    for i, s in enumerate(sources):
+        stages += tf_stages[3 * i:3 * i + 3] + [idfs[i]]
+    return PipelineModel(stages=stages)
 
 
 def parse_vector(vector: Column | str) -> Column:

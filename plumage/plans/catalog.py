@@ -22,8 +22,8 @@ from plumage.operators import text as tx
 from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array
 from plumage.operators.split import hash_split, random_split, test_rows, train_rows
 from plumage.plans import jobs
-from plumage.schema import CALENDAR_COLUMNS, CLEAN_COLUMNS, KEY, NUMERIC_COLUMNS, USED_COLUMNS
-from plumage.session import run_folder, write_table
+from plumage.schema import CALENDAR_COLUMNS, KEY, NUMERIC_COLUMNS
+from plumage.session import run_folder, spread, write_table
 from plumage.sources import csv as csvs
 from plumage.sources import repair
 from plumage.sources.scan import field_count as field_count_column
@@ -267,7 +267,7 @@ def majority_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Text features ---------------------------------------------------------
 
 def _term_frequencies(spark, sf_dir):
-    clean = cleaned(spark, sf_dir)
+    clean = spread(cleaned(spark, sf_dir))
     stages = tx.term_frequency_stages("text") + tx.term_frequency_stages("description")
     out = clean
     for stage in stages:
@@ -293,7 +293,7 @@ def hashing_tf(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _idf(spark, sf_dir, fit_on_all):
-    rows = hash_split(cleaned(spark, sf_dir))
+    rows = spread(hash_split(cleaned(spark, sf_dir)))
     model = tx.fit_text_features(rows if fit_on_all else train_rows(rows))
     return rows, model
 

@@ -21,7 +21,7 @@ from plumage.operators import models as md
 from plumage.operators.features import FeatureSpec, FittedFeatures, fit_features
 from plumage.operators.split import hash_split, train_rows
 from plumage.schema import KEY
-from plumage.session import write_table
+from plumage.session import spread, write_table
 
 MODEL_NAMES = ("decision_tree", "random_forest")
 
@@ -42,7 +42,7 @@ class ModelInput:
 def split_rows(clean: DataFrame, work_dir: str, seed: int = 46,
                train_share: float = 0.7) -> DataFrame:
     """Cleaned rows with their hash split, written once under ``work_dir``."""
-    return write_table(hash_split(clean, seed=seed, train_share=train_share),
+    return write_table(spread(hash_split(clean, seed=seed, train_share=train_share)),
                        f"{work_dir}/split_rows")
 
 

@@ -37,3 +37,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and restart its lineage there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores when it has fewer partitions than cores.
+
+    Small inputs (one file, one row group) arrive as a single partition, which
+    would run tokenisation and tree induction on one core.  Large inputs
+    already have more splits than cores and pass through untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
