@@ -59,6 +59,13 @@ class FeatureSpec:
         return [*self.leading, *(text.TextColumns(s).tfidf for s in self.texts),
                 self.category_index, *self.trailing]
 
+    def slot_names(self) -> list[str]:
+        """Name of every slot of the assembled vector, in slot order."""
+        names = list(self.leading)
+        for s in self.texts:
+            names += [f"{s}_tfidf_{b}" for b in range(self.num_features)]
+        return names + [self.category_index, *self.trailing]
+
     @property
     def width(self) -> int:
         return len(self.leading) + self.num_features * len(self.texts) + 1 + len(self.trailing)

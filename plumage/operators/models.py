@@ -57,3 +57,19 @@ def score(model, df: DataFrame, labels: Sequence[str], keep: Sequence[str] = ())
 def predict(model, df: DataFrame, labels: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep..., prediction, predicted_label`` for each row."""
     return score(model, df, labels, keep).drop("probability")
+
+
+def feature_importances(models: dict[str, object], slot_names: Sequence[str],
+                        spark) -> DataFrame:
+    """``(model, slot, feature, importance)`` for every slot a model uses.
+
+    Importances are model parameters, at most one per slot, so the table is
+    bounded by the feature width whatever the data size.
+    """
+    rows = []
+    for name, model in models.items():
+        vec = model.featureImportances
+        for slot, value in zip(vec.indices.tolist(), vec.values.tolist()):
+            if value > 0:
+                rows.append((name, int(slot), slot_names[slot], float(value)))
+    return spark.createDataFrame(rows, "model string, slot int, feature string, importance double")

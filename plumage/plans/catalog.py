@@ -397,6 +397,19 @@ def score_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return md.predict(tree, features, mi.fitted.labels, (KEY, "arrived_at"))
 
 
+def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which slots the tree and the forest, fitted on training rows, rely on."""
+    mi = _model_input(spark, sf_dir, "feature_importances")
+    models = jobs.fit_models(mi)
+    return md.feature_importances(models, mi.fitted.spec.slot_names(), spark)
+
+
+def account_label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per account, the records whose crowd label disagrees with the account's majority."""
+    from plumage.operators.accounts import account_label_conflicts as conflicts
+    return conflicts(profile_records(spark, sf_dir))
+
+
 # Export lines ----------------------------------------------------------
 
 def export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -314,6 +314,20 @@ SELECT unit_id, source,
                                        '[ \\t\\n\\x0B\\f\\r]') END AS tokens
 FROM sources"""
 
+ACCOUNT_LABEL_CONFLICTS_SQL = """
+WITH counts AS (
+  SELECT handle, gender, count(*) AS rows FROM profile_records
+  WHERE gender IN ('male', 'female', 'brand') AND handle IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY handle ORDER BY rows DESC, gender) AS rk,
+         sum(rows) OVER (PARTITION BY handle) AS records,
+         count(*) OVER (PARTITION BY handle) AS labels
+  FROM counts)
+SELECT handle, records::BIGINT AS records, gender AS majority_label, rows AS majority_rows,
+       (records - rows)::BIGINT AS conflicts, (records - rows) / records AS conflict_share,
+       labels::INT AS labels
+FROM ranked WHERE rk = 1"""
+
 ORACLES: dict[str, str] = {
     "parse_timestamp": PARSE_TIMESTAMP_SQL,
     "parse_timestamp_compat": PARSE_TIMESTAMP_COMPAT_SQL,
@@ -359,4 +373,5 @@ ORACLES: dict[str, str] = {
     "stream_confusion_counts": CONFUSION_COUNTS_BY_MODEL_SQL,
     "stream_model_report": MODEL_REPORT_SQL,
     "tokenize": TOKENIZE_SQL,
+    "account_label_conflicts": ACCOUNT_LABEL_CONFLICTS_SQL,
 }

@@ -56,3 +56,12 @@ def test_train_and_compare_report(spark, sf0001):
     for r in report:
         assert 0 <= r.weighted_f1 <= 1 and 0 <= r.weighted_precision <= 1
         assert math.isclose(r.weighted_recall, r.accuracy)
+
+
+def test_feature_importances(spark, sf0001):
+    out = catalog.feature_importances(spark, sf0001).collect()
+    assert {r.model for r in out} <= {"decision_tree", "random_forest"}
+    for model in {r.model for r in out}:
+        total = sum(r.importance for r in out if r.model == model)
+        assert abs(total - 1.0) < 1e-9
+    assert all(0 <= r.slot < 2014 for r in out)

@@ -52,6 +52,7 @@ QUERIES = {
     "stream_confusion_counts": catalog.stream_confusion_counts,
     "stream_model_report": catalog.stream_model_report,
     "tokenize": catalog.tokenize,
+    "account_label_conflicts": catalog.account_label_conflicts,
 }
 
 
