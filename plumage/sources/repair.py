@@ -12,105 +12,204 @@ fragment; shorter lines are joined with the marker until the buffer reaches
 ``min_fields``; a fragment left at the end of a file is lost.
 ``repair_rejects`` returns what that rule loses.
 
-Both run as distributed scans (``prefix_sum``); only the lines of one broken
-record, or one run of short lines, are ever gathered together.
+Both are two-pass segmented scans.  Lines are cut into chunks of ``CHUNK``
+consecutive positions of a file.  Pass one is an order-free partial
+aggregate per chunk (counts and extreme line numbers), from which a small
+per-chunk table of carried state is derived.  Pass two shuffles the lines
+once by ``(file, chunk)``, runs one window per chunk and joins the carried
+state.  Records are assembled inside their chunk with no further exchange;
+only the rare records (or runs of short lines) that cross a chunk boundary
+are regrouped.  No task ever holds a whole file unless one record spans it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumage.schema import LINE_BREAK_MARKER, RECORD_WIDTH
-from plumage.sources.scan import field_stats, prefix_sum
+from plumage.sources.scan import CHUNK, field_stats
 
+_BEFORE = (Window.unboundedPreceding, -1)
 
-def _join_lines(marker: str):
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return F.array_join(F.transform(ordered, lambda x: x["line"]), marker)
+
+def _chunked(lines: DataFrame, chunk: int) -> DataFrame:
+    return lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk))
+
+
+def _chunk_window(ordered: bool = True) -> Window:
+    return Window.partitionBy("file").orderBy("_chunk").rowsBetween(*_BEFORE)
+
+
+def _line_window() -> Window:
+    return Window.partitionBy("file", "_chunk").orderBy("line_no").rowsBetween(*_BEFORE)
+
+
+def _joined(items: Column, marker: str) -> Column:
+    return F.array_join(F.transform(F.array_sort(items), lambda x: x["line"]), marker)
+
+
+# Quote-following repair ------------------------------------------------
+
+def _quote_keys(lines: DataFrame, chunk: int) -> DataFrame:
+    """Each line with ``first_line`` (start of its record) and its chunk's carried state."""
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    body = _chunked(lines, chunk).withColumn("_odd", (quotes % 2).cast("int"))
+    summary = body.groupBy("file", "_chunk").agg(
+        F.sum("_odd").alias("_odds"), F.max(F.when(F.col("_odd") == 1, F.col("line_no"))).alias("_last_odd"))
+    before = _chunk_window()
+    chunks = summary.select(
+        "file", "_chunk", "_odds", "_last_odd",
+        (F.coalesce(F.sum("_odds").over(before), F.lit(0)) % 2).alias("_open_in"),
+        F.max("_last_odd").over(before).alias("_opener_in"))
+    inside = _line_window()
+    local = body.withColumns({
+        "_r": F.coalesce(F.sum("_odd").over(inside), F.lit(0)),
+        "_prev_odd": F.max(F.when(F.col("_odd") == 1, F.col("line_no"))).over(inside)})
+    keyed = local.join(chunks, ["file", "_chunk"])
+    open_before = (F.col("_open_in") + F.col("_r")) % 2 == 1
+    first = F.when(~open_before, F.col("line_no")).otherwise(
+        F.coalesce(F.col("_prev_odd"), F.col("_opener_in")))
+    open_out = (F.col("_open_in") + F.col("_odds")) % 2 == 1
+    return keyed.withColumns({"first_line": first, "_start": ~open_before,
+                              "_exit_open": open_out})
 
 
 def repair_records(lines: DataFrame, marker: str = LINE_BREAK_MARKER,
-                   skip_header: bool = True) -> DataFrame:
+                   skip_header: bool = True, chunk: int = CHUNK) -> DataFrame:
     """``(file, first_line, record)``, rejoining quoted line breaks with ``marker``."""
     body = lines.where(F.col("line_no") > 1) if skip_header else lines
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    body = body.withColumn("_q", quotes)
-    body = prefix_sum(body, "file", "line_no", F.col("_q") % 2, "_before")
-    body = body.withColumn("_start", F.col("_before") % 2 == 0)
+    keyed = _quote_keys(body, chunk)
     # A start line with an even number of quotes is a whole record by itself.
-    single = body.where(F.col("_start") & (F.col("_q") % 2 == 0))
-    single = single.where(F.col("line") != "").select(
-        "file", F.col("line_no").alias("first_line"), F.col("line").alias("record"))
-    multi = body.where(~(F.col("_start") & (F.col("_q") % 2 == 0)))
-    multi = prefix_sum(multi.withColumn("_s", F.col("_start").cast("int")), "file", "line_no",
-                       "_s", "_record", inclusive=True)
-    joined = (multi.groupBy("file", "_record")
-              .agg(F.min("line_no").alias("first_line"), _join_lines(marker).alias("record")))
-    return single.unionByName(joined.drop("_record"))
-
-
-def _fold_runs(lines: DataFrame, min_fields: int, marker: str) -> DataFrame:
-    """Fold each run of short lines: ``file, run, records, buffer`` per run."""
+    alone = F.col("_start") & (F.col("_odd") == 0)
+    single = keyed.where(alone & (F.col("line") != "")).select(
+        "file", "first_line", F.col("line").alias("record"))
+    pieces = (keyed.where(~alone)
+              .groupBy("file", "_chunk", "first_line")
+              .agg(_joined(F.collect_list(F.struct("line_no", "line")), marker).alias("record"),
+                   F.first("_exit_open").alias("_exit_open"), F.first("_last_odd").alias("_last_odd")))
+    spans = ((F.floor(F.col("first_line") / chunk) != F.col("_chunk"))
+             | (F.col("_exit_open") & (F.col("first_line") == F.col("_last_odd"))))
+    whole = pieces.where(~spans).select("file", "first_line", "record")
+    merged = (pieces.where(spans).groupBy("file", "first_line")
+              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "record"))),
+                                            lambda x: x["record"]), marker).alias("record")))
+    return single.unionByName(whole).unionByName(merged)
+
+
+# Field-count repair ----------------------------------------------------
+
+def _compat_runs(lines: DataFrame, min_fields: int, marker: str, chunk: int) -> DataFrame:
+    """Each run of short lines with the complete line that ends it, folded by the buffer rule.
+
+    A complete line belongs to the run it closes (both have the same number
+    of complete lines before them), so one aggregation sees every line and
+    the fold emits complete lines, rebuilt records and lost fragments.
+    """
     stats = field_stats("line")
-    lines = lines.withColumns({"_even": stats["even"], "_odd": stats["odd"],
-                               "_qodd": stats["quotes_odd"]})
-    items = F.array_sort(F.collect_list(F.struct("line_no", "line", "_even", "_odd", "_qodd")))
-    empty = F.struct(
-        F.array().cast("array<struct<first_line:bigint,record:string>>").alias("out"),
+    body = _chunked(lines, chunk).withColumns({
+        "_complete": (1 + stats["even"]) >= min_fields, "_even": stats["even"],
+        "_oddc": stats["odd"], "_qodd": stats["quotes_odd"]})
+    summary = body.groupBy("file", "_chunk").agg(
+        F.sum(F.col("_complete").cast("int")).alias("_n_complete"),
+        F.max_by(~F.col("_complete"), F.col("line_no")).alias("_last_short"))
+    order = Window.partitionBy("file").orderBy("_chunk")
+    chunks = summary.select(
+        "file", "_chunk", "_n_complete", "_last_short",
+        F.coalesce(F.sum("_n_complete").over(order.rowsBetween(*_BEFORE)), F.lit(0)).alias("_offset"),
+        F.coalesce(F.lag("_last_short").over(order), F.lit(False)).alias("_from_prev"),
+        F.lead("_chunk").over(order).isNotNull().alias("_has_next"))
+    local = body.withColumn("_before", F.coalesce(
+        F.sum(F.col("_complete").cast("int")).over(_line_window()), F.lit(0)))
+    keyed = local.join(chunks, ["file", "_chunk"]).withColumn("_run", F.col("_offset") + F.col("_before"))
+    item = F.struct("line_no", "line", "_complete", "_even", "_oddc", "_qodd")
+    pieces = (keyed.groupBy("file", "_chunk", "_run")
+              .agg(F.collect_list(item).alias("_items"),
+                   F.first("_offset").alias("_off"), F.first("_n_complete").alias("_n"),
+                   F.first("_from_prev").alias("_fp"), F.first("_last_short").alias("_ls"),
+                   F.first("_has_next").alias("_hn")))
+    spans = (((F.col("_run") == F.col("_off")) & F.col("_fp"))
+             | ((F.col("_run") == F.col("_off") + F.col("_n")) & F.col("_ls") & F.col("_hn")))
+    whole = pieces.where(~spans).select("file", "_run", "_items")
+    merged = (pieces.where(spans).groupBy("file", "_run")
+              .agg(F.flatten(F.collect_list("_items")).alias("_items")))
+    runs = whole.unionByName(merged)
+    return runs.select("file", "_run", F.aggregate(F.array_sort("_items"), _empty_buffer(),
+                                                   _step(min_fields, marker)).alias("_acc"))
+
+
+_RECORDS = "array<struct<first_line:bigint,record:string>>"
+_LOST = "array<struct<first_line:bigint,last_line:bigint,fragment:string,reason:string>>"
+
+
+def _empty_buffer() -> Column:
+    return F.struct(
+        F.array().cast(_RECORDS).alias("out"), F.array().cast(_LOST).alias("lost"),
         F.lit(False).alias("has"), F.lit(None).cast("bigint").alias("first"),
         F.lit(None).cast("bigint").alias("last"), F.lit(None).cast("string").alias("text"),
         F.lit(0).alias("g0"), F.lit(0).alias("g1"))
 
+
+def _state(acc, out=None, lost=None, has=False, first=None, last=None, text=None,
+           g0=None, g1=None) -> Column:
+    none = F.lit(None)
+    return F.struct(
+        (out if out is not None else acc["out"]).alias("out"),
+        (lost if lost is not None else acc["lost"]).alias("lost"),
+        F.lit(has).alias("has"),
+        (first if first is not None else none.cast("bigint")).alias("first"),
+        (last if last is not None else none.cast("bigint")).alias("last"),
+        (text if text is not None else none.cast("string")).alias("text"),
+        (g0 if g0 is not None else F.lit(0)).alias("g0"),
+        (g1 if g1 is not None else F.lit(0)).alias("g1"))
+
+
+def _step(min_fields: int, marker: str):
+    """One line into the buffer.
+
+    A complete line is emitted as it is and discards the buffer.  A short
+    line opens the buffer or is appended after ``marker``; the buffer is
+    emitted once it reaches ``min_fields``.  ``g0`` / ``g1`` count the
+    buffer's commas that have an even number of quotes after them when an
+    even / odd number of quotes follows the buffer, so its field count is
+    ``1 + g0`` without re-reading its text.
+    """
     def step(acc, x):
-        opened = F.struct(acc["out"].alias("out"), F.lit(True).alias("has"),
-                          x["line_no"].alias("first"), x["line_no"].alias("last"),
-                          x["line"].alias("text"), x["_even"].alias("g0"), x["_odd"].alias("g1"))
+        lose = F.when(acc["has"], F.concat(acc["lost"], F.array(F.struct(
+            acc["first"].alias("first_line"), acc["last"].alias("last_line"),
+            acc["text"].alias("fragment"), F.lit("complete_line").alias("reason"))))
+        ).otherwise(acc["lost"])
+        passed = _state(acc, out=F.concat(acc["out"], F.array(F.struct(
+            x["line_no"].alias("first_line"), x["line"].alias("record")))), lost=lose)
+        opened = _state(acc, has=True, first=x["line_no"], last=x["line_no"], text=x["line"],
+                        g0=x["_even"], g1=x["_oddc"])
         text = F.concat(acc["text"], F.lit(marker), x["line"])
         g0 = F.when(x["_qodd"], acc["g1"]).otherwise(acc["g0"]) + x["_even"]
-        g1 = F.when(x["_qodd"], acc["g0"]).otherwise(acc["g1"]) + x["_odd"]
-        emitted = F.struct(
-            F.concat(acc["out"], F.array(F.struct(acc["first"].alias("first_line"),
-                                                  text.alias("record")))).alias("out"),
-            F.lit(False).alias("has"), F.lit(None).cast("bigint").alias("first"),
-            F.lit(None).cast("bigint").alias("last"), F.lit(None).cast("string").alias("text"),
-            F.lit(0).alias("g0"), F.lit(0).alias("g1"))
-        grown = F.struct(acc["out"].alias("out"), F.lit(True).alias("has"),
-                         acc["first"].alias("first"), x["line_no"].alias("last"),
-                         text.alias("text"), g0.alias("g0"), g1.alias("g1"))
-        return F.when(~acc["has"], opened).when(1 + g0 >= min_fields, emitted).otherwise(grown)
-
-    return (lines.groupBy("file", "_run")
-            .agg(F.aggregate(items, empty, step).alias("_acc"), F.max("line_no").alias("_run_last")))
-
-
-def _runs(lines: DataFrame, min_fields: int):
-    counts = F.lit(1) + field_stats("line")["even"]
-    keyed = lines.withColumn("_complete", counts >= min_fields)
-    keyed = prefix_sum(keyed, "file", "line_no", F.col("_complete").cast("int"), "_run")
-    return keyed
+        g1 = F.when(x["_qodd"], acc["g0"]).otherwise(acc["g1"]) + x["_oddc"]
+        emitted = _state(acc, out=F.concat(acc["out"], F.array(F.struct(
+            acc["first"].alias("first_line"), text.alias("record")))))
+        grown = _state(acc, has=True, first=acc["first"], last=x["line_no"], text=text, g0=g0, g1=g1)
+        return (F.when(x["_complete"], passed).when(~acc["has"], opened)
+                .when(1 + g0 >= min_fields, emitted).otherwise(grown))
+    return step
 
 
 def repair_records_compat(lines: DataFrame, min_fields: int = RECORD_WIDTH,
-                          marker: str = LINE_BREAK_MARKER) -> DataFrame:
+                          marker: str = LINE_BREAK_MARKER, chunk: int = CHUNK) -> DataFrame:
     """``(file, first_line, record)`` by the field-count rule; header line included."""
-    keyed = _runs(lines, min_fields)
-    complete = keyed.where(F.col("_complete")).select(
-        "file", F.col("line_no").alias("first_line"), F.col("line").alias("record"))
-    folded = _fold_runs(keyed.where(~F.col("_complete")), min_fields, marker)
-    rebuilt = folded.select("file", F.inline("_acc.out"))
-    return complete.unionByName(rebuilt)
+    return _compat_runs(lines, min_fields, marker, chunk).select("file", F.inline("_acc.out"))
 
 
 def repair_rejects(lines: DataFrame, min_fields: int = RECORD_WIDTH,
-                   marker: str = LINE_BREAK_MARKER) -> DataFrame:
-    """Fragments the field-count rule discards, with ``complete_line`` or ``end_of_file``."""
-    keyed = _runs(lines, min_fields)
-    file_end = lines.groupBy("file").agg(F.max("line_no").alias("_file_last"))
-    folded = _fold_runs(keyed.where(~F.col("_complete")), min_fields, marker)
-    lost = folded.where(F.col("_acc.has")).join(file_end, "file")
-    reason = F.when(F.col("_run_last") < F.col("_file_last"), F.lit("complete_line")) \
-        .otherwise(F.lit("end_of_file"))
-    return lost.select("file", F.col("_acc.first").alias("first_line"),
-                       F.col("_acc.last").alias("last_line"),
-                       F.col("_acc.text").alias("fragment"), reason.alias("reason"))
+                   marker: str = LINE_BREAK_MARKER, chunk: int = CHUNK) -> DataFrame:
+    """Fragments the field-count rule discards, with ``complete_line`` or ``end_of_file``.
+
+    A buffer still open when its run's lines are exhausted was not closed by
+    a complete line, so it is the end of the file that loses it.
+    """
+    folded = _compat_runs(lines, min_fields, marker, chunk)
+    at_end = F.when(F.col("_acc.has"), F.array(F.struct(
+        F.col("_acc.first").alias("first_line"), F.col("_acc.last").alias("last_line"),
+        F.col("_acc.text").alias("fragment"), F.lit("end_of_file").alias("reason")))
+    ).otherwise(F.array().cast(_LOST))
+    return folded.select("file", F.inline(F.concat(F.col("_acc.lost"), at_end)))

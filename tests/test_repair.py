@@ -77,18 +77,26 @@ def test_prefix_sum_ignores_chunking(spark):
     assert whole[("g", 49)] == 48
 
 
-@pytest.mark.parametrize("compat", [False, True])
-def test_repair_ignores_chunking(spark, sf001, compat, monkeypatch):
+@pytest.mark.parametrize("fn", [repair.repair_records, repair.repair_records_compat,
+                                repair.repair_rejects])
+@pytest.mark.parametrize("chunk", [2, 3, 7, 64])
+def test_repair_ignores_chunking(spark, sf001, fn, chunk):
     lines = spark.read.parquet(os.path.join(sf001, "export_lines.parquet"))
-    fn = repair.repair_records_compat if compat else repair.repair_records
     base = fn(lines)
-    monkeypatch.setattr(scan, "CHUNK", 5)
-    monkeypatch.setattr(repair, "prefix_sum",
-                        lambda *a, **k: scan.prefix_sum(*a, **{**k, "chunk": 5}))
-    chunked = fn(lines)
+    chunked = fn(lines, chunk=chunk)
     assert base.exceptAll(chunked).count() == 0 and chunked.exceptAll(base).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_small_cases_ignore_chunking(spark, chunk):
+    lines = _lines(spark, CASES)
+    for fn, kw in ((repair.repair_records_compat, {"min_fields": 3}),
+                   (repair.repair_rejects, {"min_fields": 3}),
+                   (repair.repair_records, {"skip_header": False})):
+        a, b = fn(lines, **kw), fn(lines, chunk=chunk, **kw)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, fn.__name__
+
+
 def test_read_lines_ignores_file_splitting(spark, scratch):
     folder = os.path.join(scratch, "files")
     os.makedirs(os.path.join(folder, "a"))
