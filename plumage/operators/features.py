@@ -89,21 +89,32 @@ class FittedFeatures:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(df)
 
+    def transform_counts(self, counts: DataFrame) -> DataFrame:
+        """Like ``transform`` for rows that already carry the hashed term counts."""
+        from pyspark.ml.feature import IDFModel, StringIndexerModel, VectorAssembler
+        keep = [s for s in self.model.stages
+                if isinstance(s, (StringIndexerModel, IDFModel, VectorAssembler))]
+        return PipelineModel(stages=keep).transform(counts)
+
     def idf_weights(self) -> DataFrame:
         spark = self.label_dictionary.sparkSession
         return text.idf_table(self.text_model, spark, self.spec.texts)
 
 
 def fit_features(clean: DataFrame, fit_rows: DataFrame, spec: FeatureSpec = FeatureSpec(),
-                 check_bins: bool = True) -> FittedFeatures:
-    """Fit dictionaries on ``clean`` (labels) and ``fit_rows`` (category, IDF)."""
+                 check_bins: bool = True, fit_counts: DataFrame | None = None) -> FittedFeatures:
+    """Fit dictionaries on ``clean`` (labels) and ``fit_rows`` (category, IDF).
+
+    ``fit_counts``, when given, are ``fit_rows`` already carrying their hashed
+    term counts (``text.term_counts``); the IDF weights are fitted on them.
+    """
     label_dictionary = dic.fit_dictionary(clean, spec.label)
     labels = dic.dictionary_levels(label_dictionary)
     if check_bins:
         dic.ensure_category_bins(dic.category_bins_check(fit_rows, [spec.category], spec.max_bins))
     category_dictionary = dic.fit_dictionary(fit_rows, spec.category)
     levels = dic.dictionary_levels(category_dictionary)
-    text_model = text.fit_text_features(fit_rows, spec.texts, spec.num_features)
+    text_model = text.fit_text_features(fit_rows, spec.texts, spec.num_features, fit_counts)
     stages = [dic.indexer(labels, spec.label, "label"),
               dic.indexer(levels, spec.category, spec.category_index),
               *text_model.stages,

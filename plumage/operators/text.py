@@ -77,20 +77,32 @@ def term_frequency_stages(source: str, num_features: int = NUM_FEATURES) -> list
     return [tokenizer(source), stop_words_remover(source), hashing_tf(source, num_features)]
 
 
+def term_counts(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
+                num_features: int = NUM_FEATURES) -> DataFrame:
+    """``df`` with the token, word and hashed-count columns of every source."""
+    stages = [st for s in sources for st in term_frequency_stages(s, num_features)]
+    return PipelineModel(stages=stages).transform(df)
+
+
 def fit_text_features(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
-                      num_features: int = NUM_FEATURES) -> PipelineModel:
+                      num_features: int = NUM_FEATURES,
+                      counts: DataFrame | None = None) -> PipelineModel:
     """Fit the four text stages of every source on ``df``.
 
     Term counts of all sources are computed in one pass and persisted, so
     each IDF fit reads the sparse counts instead of tokenising the text again.
+    ``counts`` may hand in rows that already carry the hashed counts.
     """
     tf_stages = [st for s in sources for st in term_frequency_stages(s, num_features)]
-    counts = PipelineModel(stages=tf_stages).transform(df).select(
-        *[TextColumns(s).tf for s in sources]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if counts is not None:
         idfs = [idf(s).fit(counts) for s in sources]
-    finally:
-        counts.unpersist()
+    else:
+        counts = term_counts(df, sources, num_features).select(
+            *[TextColumns(s).tf for s in sources]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            idfs = [idf(s).fit(counts) for s in sources]
+        finally:
+            counts.unpersist()
     stages: list = []
     for i, s in enumerate(sources):
         stages += tf_stages[3 * i:3 * i + 3] + [idfs[i]]

@@ -20,6 +20,7 @@ from plumage.operators import evaluation as ev
 from plumage.operators import models as md
 from plumage.operators.features import FeatureSpec, FittedFeatures, fit_features
 from plumage.operators.split import hash_split, train_rows
+from plumage.operators.text import TextColumns, term_counts
 from plumage.schema import KEY
 from plumage.session import spread, write_table
 
@@ -54,9 +55,20 @@ def prepare_model_input(clean: DataFrame, work_dir: str, spec: FeatureSpec = Fea
     the IDF weights on the training rows, or on all rows when ``fit_on_all``.
     """
     rows = split_rows(clean, work_dir)
-    fitted = fit_features(rows, rows if fit_on_all else train_rows(rows), spec)
-    model_input = fitted.transform(rows).select(KEY, "split", "label", "features", *keep)
-    return ModelInput(rows, fitted, write_table(model_input, f"{work_dir}/model_input"))
+    # Tokenise every row once; the IDF fits and the model input share the counts.
+    needed = [KEY, "split", spec.label, spec.category, *spec.leading, *spec.trailing, *keep]
+    counts = (term_counts(rows, spec.texts, spec.num_features)
+              .select(*dict.fromkeys(needed), *[TextColumns(s).tf for s in spec.texts])
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        fit_counts = counts if fit_on_all else train_rows(counts)
+        fitted = fit_features(rows, rows if fit_on_all else train_rows(rows), spec,
+                              fit_counts=fit_counts)
+        model_input = fitted.transform_counts(counts).select(KEY, "split", "label", "features", *keep)
+        written = write_table(model_input, f"{work_dir}/model_input")
+    finally:
+        counts.unpersist()
+    return ModelInput(rows, fitted, written)
 
 
 def fit_models(model_input: ModelInput, names: Sequence[str] = MODEL_NAMES,
