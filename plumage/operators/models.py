@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.operators.dictionary import decode_column
+from plumage.session import checkpoint_root
 
 # The fixed seed of the forest (the JVM's default for this estimator).
 FOREST_SEED = 207336481
@@ -36,14 +37,22 @@ def train_decision_tree(train: DataFrame, features: str = "features", label: str
 def train_random_forest(train: DataFrame, features: str = "features", label: str = "label",
                         num_trees: int = 20, max_depth: int = 20, max_bins: int = 160,
                         min_instances_per_node: int = 70, seed: int = FOREST_SEED,
-                        subset: str = "sqrt",
-                        impurity: str = "gini") -> RandomForestClassificationModel:
-    """A bootstrap forest: 20 trees, depth 20, 160 bins, 70 rows per child, sqrt features."""
+                        subset: str = "sqrt", impurity: str = "gini",
+                        checkpoint_interval: int = 10) -> RandomForestClassificationModel:
+    """A bootstrap forest: 20 trees, depth 20, 160 bins, 70 rows per child, sqrt features.
+
+    Deep trees keep each row's node id in a cached column instead of shipping
+    the trees to every task at every level, and that cache is checkpointed
+    to the shared checkpoint folder every ``checkpoint_interval`` levels, so
+    a lost executor does not replay the whole induction.
+    """
+    checkpoint_root(train.sparkSession)
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=max_bins,
                                   minInstancesPerNode=min_instances_per_node, seed=seed,
                                   featureSubsetStrategy=subset, impurity=impurity,
-                                  bootstrap=True).fit(train)
+                                  bootstrap=True, cacheNodeIds=True,
+                                  checkpointInterval=checkpoint_interval).fit(train)
 
 
 def score(model, df: DataFrame, labels: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

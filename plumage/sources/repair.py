@@ -37,7 +37,7 @@ def _chunked(lines: DataFrame, chunk: int) -> DataFrame:
     return lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk))
 
 
-def _chunk_window(ordered: bool = True) -> Window:
+def _chunk_window() -> Window:
     return Window.partitionBy("file").orderBy("_chunk").rowsBetween(*_BEFORE)
 
 

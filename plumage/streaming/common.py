@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -50,6 +49,3 @@ def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
         raise query.exception()
     return query
 
-
-def with_batch_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(None).cast("bigint"))

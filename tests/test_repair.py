@@ -116,3 +116,26 @@ def test_read_lines_ignores_file_splitting(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert parts > 1
     assert whole == want and split == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_line_accounted_once(spark, folder):
+    from tests.conftest import data_dir
+    lines = spark.read.parquet(os.path.join(data_dir(), folder, "export_lines.parquet"))
+    per_file = {r.file: r.n for r in lines.groupBy("file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = repair.repair_records_compat(lines)
+    lost = repair.repair_rejects(lines)
+    pieces = F.size(F.split(F.col("record"), "<br>", -1))
+    kept_n = {r.file: r.n for r in kept.groupBy("file").agg(F.sum(pieces).alias("n")).collect()}
+    lost_n = {r.file: r.n for r in lost.groupBy("file").agg(
+        F.sum(F.col("last_line") - F.col("first_line") + 1).alias("n")).collect()}
+    for f, n in per_file.items():
+        assert kept_n.get(f, 0) + lost_n.get(f, 0) == n, f
+    assert lost.where(~F.col("reason").isin("complete_line", "end_of_file")).count() == 0
+    records = repair.repair_records(lines)
+    body = lines.where((F.col("line_no") > 1))
+    non_blank = body.where(F.col("line") != "").count()
+    joined = records.agg(F.sum(pieces)).first()[0]
+    blank_inside = joined - non_blank
+    assert 0 <= blank_inside <= body.where(F.col("line") == "").count()
+    assert records.select("file", "first_line").distinct().count() == records.count()
