@@ -292,24 +292,25 @@ def hashing_tf(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tx.bucket_rows(tf, {"text": "text_tf", "description": "description_tf"})
 
 
-def _idf(spark, sf_dir, fit_on_all):
+def _split_counts(spark, sf_dir, name):
+    """Split rows with hashed term counts of both text columns, written once."""
     rows = spread(hash_split(cleaned(spark, sf_dir)))
-    model = tx.fit_text_features(rows if fit_on_all else train_rows(rows))
-    return rows, model
+    counts = tx.term_counts(rows).select(KEY, "split", "text_tf", "description_tf")
+    return write_table(counts, f"{run_folder(spark, name)}/counts")
+
+
+def _idf(counts, fit_on_all):
+    return tx.fit_text_features(None, counts=counts if fit_on_all else train_rows(counts))
 
 
 def idf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, model = _idf(spark, sf_dir, False)
-    return tx.idf_table(model, spark)
+    return tx.idf_table(_idf(_split_counts(spark, sf_dir, "idf_weights"), False), spark)
 
 
 def _tf_idf(spark, sf_dir, fit_on_all):
-    rows, model = _idf(spark, sf_dir, fit_on_all)
-    weights = tx.idf_table(model, spark)
-    tf = rows
-    for stage in tx.term_frequency_stages("text") + tx.term_frequency_stages("description"):
-        tf = stage.transform(tf)
-    long = tx.bucket_rows(tf, {"text": "text_tf", "description": "description_tf"})
+    counts = _split_counts(spark, sf_dir, "tf_idf")
+    weights = tx.idf_table(_idf(counts, fit_on_all), spark)
+    long = tx.bucket_rows(counts, {"text": "text_tf", "description": "description_tf"})
     # The weight table has sources * num_features rows, a bound known in advance.
     joined = long.join(F.broadcast(weights), ["source", "bucket"])
     return joined.select(KEY, "source", "bucket", (F.col("tf") * F.col("weight")).alias("value"))

@@ -64,8 +64,17 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COL
     return spark.read.options(**CSV_OPTIONS).option("header", header).schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Header-less CSV files with column types inferred from the data, named ``columns``."""
-    df = (spark.read.options(**CSV_OPTIONS).option("header", False)
-          .option("inferSchema", True).csv(path))
-    return df.toDF(*columns[:len(df.columns)])
+def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                      header: bool = False, multi_line: bool = False,
+                      escape: str = '"') -> DataFrame:
+    """CSV files with column types inferred from the data.
+
+    Names come from ``columns`` or, with ``header``, from the files.  Inference
+    reads colour codes such as ``000123`` or ``1E5`` as numbers, so the cleaning
+    rules need the explicit all-string scan (``read_csv``); this reader is for
+    exploring an export.  ``escape='\\'`` and ``multi_line=True`` give the
+    reader's historic behaviour on unrepaired files.
+    """
+    df = (spark.read.options(**{**CSV_OPTIONS, "escape": escape}).option("header", header)
+          .option("multiLine", multi_line).option("inferSchema", True).csv(path))
+    return df.toDF(*columns[:len(df.columns)]) if columns else df
