@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from plumage.functions import dates
 from plumage.functions.registry import register_functions
 from plumage.functions.values import fill_missing, hex_to_int
+from plumage.operators import accounts
 from plumage.operators import cleaning as cl
 from plumage.operators import dictionary as dic
 from plumage.operators import evaluation as ev
 from plumage.operators import models as md
 from plumage.operators import text as tx
-from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array
+from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array, fit_features
 from plumage.operators.split import hash_split, random_split, test_rows, train_rows
 from plumage.plans import jobs
 from plumage.schema import CALENDAR_COLUMNS, KEY, NUMERIC_COLUMNS
@@ -28,6 +29,8 @@ from plumage.sources import csv as csvs
 from plumage.sources import repair
 from plumage.sources.scan import field_count as field_count_column
 from plumage.sources.sinks import write_records
+from plumage.streaming import arrivals as sa
+from plumage.streaming import metrics as sm
 
 # Class names of the stored predictions, in index order.
 PREDICTION_LABELS = ("female", "male", "brand")
@@ -334,7 +337,6 @@ def _model_input(spark, sf_dir, name, spec=FeatureSpec(), fit_on_all=False, comp
 def fitted_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean = cleaned(spark, sf_dir)
     rows = jobs.split_rows(clean, run_folder(spark, "fitted_features"))
-    from plumage.operators.features import fit_features
     fitted = fit_features(rows, train_rows(rows))
     return fitted.transform(rows).select(KEY, "label", "ind_user_timezone",
                                          as_array("text_features"), as_array("description_features"))
@@ -407,8 +409,7 @@ def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def account_label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per account, the records whose crowd label disagrees with the account's majority."""
-    from plumage.operators.accounts import account_label_conflicts as conflicts
-    return conflicts(profile_records(spark, sf_dir))
+    return accounts.account_label_conflicts(profile_records(spark, sf_dir))
 
 
 # Export lines ----------------------------------------------------------
@@ -470,38 +471,34 @@ def _stream_paths(spark, name):
 
 
 def stream_clean_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from plumage.streaming.arrivals import clean_arrivals_stream
     schema = table(spark, sf_dir, "profile_arrivals").schema
     out, ckpt = _stream_paths(spark, "stream_clean_arrivals")
-    clean_arrivals_stream(spark, sf_dir, schema, out, ckpt, glob="profile_arrivals.parquet")
+    sa.clean_arrivals_stream(spark, sf_dir, schema, out, ckpt, glob="profile_arrivals.parquet")
     return spark.read.parquet(out)
 
 
 def stream_score_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from plumage.streaming.arrivals import ArrivalScorer, score_arrivals_stream
     work = run_folder(spark, "stream_score_arrivals")
     mi, tree = jobs.fit_tree(cleaned(spark, sf_dir), work)
-    scorer = ArrivalScorer(mi.fitted.model, tree, mi.fitted.labels)
+    scorer = sa.ArrivalScorer(mi.fitted.model, tree, mi.fitted.labels)
     scorer.save(f"{work}/model")
     schema = table(spark, sf_dir, "profile_arrivals").schema
-    score_arrivals_stream(spark, ArrivalScorer.load(f"{work}/model"), sf_dir, schema,
+    sa.score_arrivals_stream(spark, sa.ArrivalScorer.load(f"{work}/model"), sf_dir, schema,
                           f"{work}/table", f"{work}/checkpoint", glob="profile_arrivals.parquet")
     return spark.read.parquet(f"{work}/table")
 
 
 def stream_confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from plumage.streaming.metrics import confusion_counts_stream
     schema = predictions(spark, sf_dir).schema
     out, ckpt = _stream_paths(spark, "stream_confusion_counts")
-    confusion_counts_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
+    sm.confusion_counts_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
     return spark.read.parquet(out)
 
 
 def stream_model_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from plumage.streaming.metrics import model_report_stream
     schema = predictions(spark, sf_dir).schema
     out, ckpt = _stream_paths(spark, "stream_model_report")
-    model_report_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
+    sm.model_report_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
     return spark.read.parquet(out)
 
 

@@ -139,3 +139,14 @@ def test_every_line_accounted_once(spark, folder):
     blank_inside = joined - non_blank
     assert 0 <= blank_inside <= body.where(F.col("line") == "").count()
     assert records.select("file", "first_line").distinct().count() == records.count()
+
+
+def test_record_sink_replaces_earlier_content(spark, scratch):
+    from plumage.sources.sinks import write_records
+    lines = _lines(spark, CASES)
+    records = repair.repair_records_compat(lines, min_fields=3)
+    target = os.path.join(scratch, "records")
+    write_records(records, target)
+    again = write_records(records, target)
+    assert again.count() == records.count()
+    assert again.exceptAll(records.select("record")).count() == 0
