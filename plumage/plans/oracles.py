@@ -304,6 +304,63 @@ SELECT file, first_line, string_agg(line, '<br>' ORDER BY line_no) AS record
 FROM r GROUP BY file, first_line
 HAVING NOT (count(*) = 1 AND max(line) = '')"""
 
+# The field-count rule read line by line: one recursion step per line of every file.
+_COMPAT_WALK = """
+WITH RECURSIVE
+l AS (
+  SELECT file, line_no, line,
+         coalesce(list_sum(list_transform(string_split(line, '"'), lambda p, i:
+           CASE WHEN (len(string_split(line, '"')) - i) % 2 = 0
+                THEN length(p) - length(replace(p, ',', '')) ELSE 0 END)), 0) AS ce,
+         length(line) - length(replace(line, ',', '')) AS commas,
+         (length(line) - length(replace(line, '"', ''))) % 2 = 1 AS qodd
+  FROM export_lines),
+walk AS (
+  SELECT DISTINCT file, 0::BIGINT AS line_no, false AS has, NULL::BIGINT AS bfirst,
+         NULL::BIGINT AS blast, NULL::VARCHAR AS btext, 0 AS g0, 0 AS g1,
+         NULL::BIGINT AS out_first, NULL::VARCHAR AS out_record,
+         NULL::BIGINT AS lost_first, NULL::BIGINT AS lost_last, NULL::VARCHAR AS lost_text
+  FROM export_lines
+  UNION ALL
+  SELECT l.file, l.line_no,
+         CASE WHEN 1 + l.ce >= 26 THEN false
+              WHEN NOT w.has THEN true
+              ELSE 1 + ng.g0 < 26 END,
+         CASE WHEN 1 + l.ce >= 26 THEN NULL WHEN NOT w.has THEN l.line_no
+              WHEN 1 + ng.g0 < 26 THEN w.bfirst END,
+         CASE WHEN 1 + l.ce >= 26 THEN NULL WHEN NOT w.has THEN l.line_no
+              WHEN 1 + ng.g0 < 26 THEN l.line_no END,
+         CASE WHEN 1 + l.ce >= 26 THEN NULL WHEN NOT w.has THEN l.line
+              WHEN 1 + ng.g0 < 26 THEN w.btext || '<br>' || l.line END,
+         CASE WHEN 1 + l.ce >= 26 THEN 0 WHEN NOT w.has THEN l.ce
+              WHEN 1 + ng.g0 < 26 THEN ng.g0 ELSE 0 END,
+         CASE WHEN 1 + l.ce >= 26 THEN 0 WHEN NOT w.has THEN l.commas - l.ce
+              WHEN 1 + ng.g0 < 26 THEN ng.g1 ELSE 0 END,
+         CASE WHEN 1 + l.ce >= 26 THEN l.line_no
+              WHEN w.has AND 1 + ng.g0 >= 26 THEN w.bfirst END,
+         CASE WHEN 1 + l.ce >= 26 THEN l.line
+              WHEN w.has AND 1 + ng.g0 >= 26 THEN w.btext || '<br>' || l.line END,
+         CASE WHEN 1 + l.ce >= 26 AND w.has THEN w.bfirst END,
+         CASE WHEN 1 + l.ce >= 26 AND w.has THEN w.blast END,
+         CASE WHEN 1 + l.ce >= 26 AND w.has THEN w.btext END
+  FROM walk w
+  JOIN l ON l.file = w.file AND l.line_no = w.line_no + 1
+  CROSS JOIN LATERAL (
+    SELECT CASE WHEN l.qodd THEN w.g1 ELSE w.g0 END + l.ce AS g0,
+           CASE WHEN l.qodd THEN w.g0 ELSE w.g1 END + (l.commas - l.ce) AS g1) ng)"""
+
+REPAIR_RECORDS_COMPAT_SQL = _COMPAT_WALK + """
+SELECT file, out_first AS first_line, out_record AS record FROM walk WHERE out_first IS NOT NULL"""
+
+REPAIR_REJECTS_SQL = _COMPAT_WALK + """
+SELECT file, lost_first AS first_line, lost_last AS last_line, lost_text AS fragment,
+       'complete_line' AS reason
+FROM walk WHERE lost_first IS NOT NULL
+UNION ALL
+SELECT file, bfirst, blast, btext, 'end_of_file'
+FROM (SELECT *, row_number() OVER (PARTITION BY file ORDER BY line_no DESC) AS rk FROM walk)
+WHERE rk = 1 AND has"""
+
 TOKENIZE_SQL = f"""{_clean()},
 sources AS (SELECT unit_id, 'text' AS source, text AS t FROM clean
             UNION ALL SELECT unit_id, 'description', description FROM clean)
@@ -369,6 +426,8 @@ ORACLES: dict[str, str] = {
     "line_scan": LINE_SCAN_SQL,
     "field_count": FIELD_COUNT_SQL,
     "repair_records": REPAIR_RECORDS_SQL,
+    "repair_records_compat": REPAIR_RECORDS_COMPAT_SQL,
+    "repair_rejects": REPAIR_REJECTS_SQL,
     "stream_repair_export_files": REPAIR_RECORDS_SQL,
     "stream_confusion_counts": CONFUSION_COUNTS_BY_MODEL_SQL,
     "stream_model_report": MODEL_REPORT_SQL,
