@@ -442,9 +442,7 @@ def write_repaired_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = export_lines(spark, sf_dir)
-    headers = csvs.header_names(lines)
-    csvs.check_headers(headers)
-    return csvs.parse_records(repair.repair_records(lines), headers)
+    return csvs.parse_records(repair.repair_records(lines, with_header=True))
 
 
 def csv_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:

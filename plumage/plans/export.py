@@ -30,10 +30,7 @@ def clean_parsed(parsed: DataFrame, compat: bool = False) -> DataFrame:
 
 def parse_export(spark: SparkSession, folder: str) -> DataFrame:
     """``file, first_line`` and the 26 export columns of every repaired record."""
-    lines = read_lines(spark, folder)
-    headers = csvs.header_names(lines)
-    csvs.check_headers(headers)
-    return csvs.parse_records(repair_records(lines), headers)
+    return csvs.parse_records(repair_records(read_lines(spark, folder), with_header=True))
 
 
 def repair_and_clean_export(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:

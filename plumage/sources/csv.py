@@ -45,16 +45,32 @@ def check_headers(headers: DataFrame, required: Sequence[str] = USED_COLUMNS) ->
         raise ValueError(f"export header lacks used columns ({detail})")
 
 
-def parse_records(records: DataFrame, headers: DataFrame,
-                  columns: Sequence[str] = EXPORT_COLUMNS, width: int = RECORD_WIDTH,
-                  keep: Sequence[str] = ("file", "first_line")) -> DataFrame:
-    """``keep..., columns...`` with each column taken by name from its file's header."""
-    parsed = records.withColumn("_fields", fields("record", width)).join(headers, "file", "left")
-    out = []
-    for name in columns:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        out.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int"))).alias(name))
-    return parsed.select(*keep, *out)
+def parse_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
+                  width: int = RECORD_WIDTH, keep: Sequence[str] = ("file", "first_line"),
+                  required: Sequence[str] = USED_COLUMNS, header: str = "header") -> DataFrame:
+    """``keep..., columns...`` with each column taken by name from the record's header.
+
+    ``records`` carry their file's header line (``repair_records(...,
+    with_header=True)``), so no join on the file is needed and a file holding
+    a large share of all records is parsed by every task that holds a piece
+    of it.  A header lacking one of the ``required`` columns stops the job
+    with an error naming them.
+    """
+    # All columns come from one projection, so code generation evaluates each
+    # parse once per record and shares it across the columns.
+    padded = F.concat(F.array(F.lit(None).cast("string")), fields("record", width))
+    names = fields(F.col(header), width)
+    missing = F.array_except(F.array(*[F.lit(c) for c in required]), names)
+    stop = F.raise_error(F.concat(F.lit("export header lacks used columns: "),
+                                  F.array_join(missing, ", ")))
+    # Position 0 (a column the header lacks) selects the leading null.
+    values = [F.element_at(padded, F.array_position(names, F.lit(name)).cast("int") + 1)
+              for name in columns]
+    exprs = [F.col(k) for k in keep] + values
+    # The header check rides on the first output column, inside the same
+    # projection, so it shares the header parse and cannot be pruned away.
+    exprs[0] = F.when(F.size(missing) == 0, exprs[0]).otherwise(stop)
+    return records.select(*[e.alias(n) for e, n in zip(exprs, [*keep, *columns])])
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,

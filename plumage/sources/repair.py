@@ -51,17 +51,27 @@ def _joined(items: Column, marker: str) -> Column:
 
 # Quote-following repair ------------------------------------------------
 
-def _quote_keys(lines: DataFrame, chunk: int) -> DataFrame:
-    """Each line with ``first_line`` (start of its record) and its chunk's carried state."""
+def _quote_keys(lines: DataFrame, chunk: int, skip_header: bool) -> DataFrame:
+    """Each line with ``first_line`` (start of its record) and its chunk's carried state.
+
+    With ``skip_header`` line 1 counts no quotes and is left out later; its
+    text travels to every chunk of its file as ``_header``.
+    """
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    body = _chunked(lines, chunk).withColumn("_odd", (quotes % 2).cast("int"))
+    odd = (quotes % 2).cast("int")
+    if skip_header:
+        odd = F.when(F.col("line_no") == 1, F.lit(0)).otherwise(odd)
+    body = _chunked(lines, chunk).withColumn("_odd", odd)
     summary = body.groupBy("file", "_chunk").agg(
-        F.sum("_odd").alias("_odds"), F.max(F.when(F.col("_odd") == 1, F.col("line_no"))).alias("_last_odd"))
+        F.sum("_odd").alias("_odds"), F.max(F.when(F.col("_odd") == 1, F.col("line_no"))).alias("_last_odd"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header_here"))
     before = _chunk_window()
+    upto = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
     chunks = summary.select(
         "file", "_chunk", "_odds", "_last_odd",
         (F.coalesce(F.sum("_odds").over(before), F.lit(0)) % 2).alias("_open_in"),
-        F.max("_last_odd").over(before).alias("_opener_in"))
+        F.max("_last_odd").over(before).alias("_opener_in"),
+        F.first("_header_here", ignorenulls=True).over(upto).alias("_header"))
     inside = _line_window()
     local = body.withColumns({
         "_r": F.coalesce(F.sum("_odd").over(inside), F.lit(0)),
@@ -76,24 +86,34 @@ def _quote_keys(lines: DataFrame, chunk: int) -> DataFrame:
 
 
 def repair_records(lines: DataFrame, marker: str = LINE_BREAK_MARKER,
-                   skip_header: bool = True, chunk: int = CHUNK) -> DataFrame:
-    """``(file, first_line, record)``, rejoining quoted line breaks with ``marker``."""
-    body = lines.where(F.col("line_no") > 1) if skip_header else lines
-    keyed = _quote_keys(body, chunk)
+                   skip_header: bool = True, chunk: int = CHUNK,
+                   with_header: bool = False) -> DataFrame:
+    """``(file, first_line, record)``, rejoining quoted line breaks with ``marker``.
+
+    ``with_header`` adds ``header``, the text of line 1 of the record's file,
+    so that records can be parsed by name without joining on the file.
+    """
+    keyed = _quote_keys(lines, chunk, skip_header)
+    if skip_header:
+        keyed = keyed.where(F.col("line_no") > 1)
+    extra = ["header"] if with_header else []
+    keyed = keyed.withColumnRenamed("_header", "header")
     # A start line with an even number of quotes is a whole record by itself.
     alone = F.col("_start") & (F.col("_odd") == 0)
     single = keyed.where(alone & (F.col("line") != "")).select(
-        "file", "first_line", F.col("line").alias("record"))
+        "file", "first_line", F.col("line").alias("record"), *extra)
     pieces = (keyed.where(~alone)
               .groupBy("file", "_chunk", "first_line")
               .agg(_joined(F.collect_list(F.struct("line_no", "line")), marker).alias("record"),
-                   F.first("_exit_open").alias("_exit_open"), F.first("_last_odd").alias("_last_odd")))
+                   F.first("_exit_open").alias("_exit_open"), F.first("_last_odd").alias("_last_odd"),
+                   *[F.first(c).alias(c) for c in extra]))
     spans = ((F.floor(F.col("first_line") / chunk) != F.col("_chunk"))
              | (F.col("_exit_open") & (F.col("first_line") == F.col("_last_odd"))))
-    whole = pieces.where(~spans).select("file", "first_line", "record")
+    whole = pieces.where(~spans).select("file", "first_line", "record", *extra)
     merged = (pieces.where(spans).groupBy("file", "first_line")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "record"))),
-                                            lambda x: x["record"]), marker).alias("record")))
+                                            lambda x: x["record"]), marker).alias("record"),
+                   *[F.first(c).alias(c) for c in extra]))
     return single.unionByName(whole).unionByName(merged)
 
 

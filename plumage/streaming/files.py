@@ -49,10 +49,7 @@ def repaired(batch: DataFrame) -> DataFrame:
 
 
 def cleaned(batch: DataFrame) -> DataFrame:
-    lines = file_lines(batch)
-    headers = csvs.header_names(lines)
-    csvs.check_headers(headers)
-    return clean_parsed(csvs.parse_records(repair_records(lines), headers))
+    return clean_parsed(csvs.parse_records(repair_records(file_lines(batch), with_header=True)))
 
 
 def repair_export_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,

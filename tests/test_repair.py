@@ -150,3 +150,20 @@ def test_record_sink_replaces_earlier_content(spark, scratch):
     again = write_records(records, target)
     assert again.count() == records.count()
     assert again.exceptAll(records.select("record")).count() == 0
+
+
+def test_parse_by_header_names(spark):
+    from plumage.sources import csv as csvs
+    # Made-up records: two files whose headers order the columns differently.
+    rows = [("a", 2, '1,"x, y",male', "unit_id,text,gender"),
+            ("b", 2, 'female,2,"z ""q"""', "gender,unit_id,text"),
+            ("b", 3, 'male,3', "gender,unit_id,text")]
+    df = spark.createDataFrame(rows, "file string, first_line bigint, record string, header string")
+    out = {(r.file, r.first_line): (r.unit_id, r.text, r.gender) for r in
+           csvs.parse_records(df, columns=("unit_id", "text", "gender", "handle"), width=3,
+                              required=("text", "gender")).collect()}
+    assert out == {("a", 2): ("1", "x, y", "male"), ("b", 2): ("2", 'z "q"', "female"),
+                   ("b", 3): ("3", None, "male")}
+    bad = spark.createDataFrame([("c", 2, "1,a", "unit_id,text")], df.schema)
+    with pytest.raises(Exception, match="lacks used columns"):
+        csvs.parse_records(bad, width=2, required=("gender",)).collect()
