@@ -27,8 +27,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/plumage/{name}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table read back."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
+
+    An existing path is an error unless ``mode`` says otherwise: jobs write
+    into fresh work folders and never replace what they did not make.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 

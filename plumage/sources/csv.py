@@ -56,21 +56,27 @@ def parse_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
     of it.  A header lacking one of the ``required`` columns stops the job
     with an error naming them.
     """
-    # All columns come from one projection, so code generation evaluates each
-    # parse once per record and shares it across the columns.
-    padded = F.concat(F.array(F.lit(None).cast("string")), fields("record", width))
-    names = fields(F.col(header), width)
-    missing = F.array_except(F.array(*[F.lit(c) for c in required]), names)
-    stop = F.raise_error(F.concat(F.lit("export header lacks used columns: "),
-                                  F.array_join(missing, ", ")))
+    # Parse the record and its header exactly once each, inside a generator:
+    # later filters on the parsed columns stop at its output instead of
+    # re-parsing the text once per reference.
+    schema = positional_schema(width)
+    once = records.select(*keep, F.inline(F.array(F.struct(
+        F.from_csv(F.col("record"), schema, CSV_OPTIONS).alias("_p"),
+        F.from_csv(F.col(header), schema, CSV_OPTIONS).alias("_h")))))
+    padded = F.array(F.lit(None).cast("string"), *[F.col("_p")[f"_c{i}"] for i in range(width)])
+    names = F.array(*[F.col("_h")[f"_c{i}"] for i in range(width)])
+    wanted = F.array(*[F.lit(c) for c in columns])
     # Position 0 (a column the header lacks) selects the leading null.
-    values = [F.element_at(padded, F.array_position(names, F.lit(name)).cast("int") + 1)
-              for name in columns]
+    positions = F.transform(wanted, lambda n: F.array_position(names, n).cast("int") + 1)
+    missing = F.array_except(F.array(*[F.lit(c) for c in required]), names)
+    located = once.select(*keep, padded.alias("_padded"), positions.alias("_pos"),
+                          F.array_join(missing, ", ").alias("_missing"))
+    stop = F.raise_error(F.concat(F.lit("export header lacks used columns: "), F.col("_missing")))
+    values = [F.element_at(F.col("_padded"), F.col("_pos")[i]) for i in range(len(columns))]
     exprs = [F.col(k) for k in keep] + values
-    # The header check rides on the first output column, inside the same
-    # projection, so it shares the header parse and cannot be pruned away.
-    exprs[0] = F.when(F.size(missing) == 0, exprs[0]).otherwise(stop)
-    return records.select(*[e.alias(n) for e, n in zip(exprs, [*keep, *columns])])
+    # The header check rides on the first output column, so it cannot be pruned.
+    exprs[0] = F.when(F.col("_missing") == "", exprs[0]).otherwise(stop)
+    return located.select(*[e.alias(n) for e, n in zip(exprs, [*keep, *columns])])
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,

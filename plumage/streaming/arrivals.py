@@ -44,8 +44,9 @@ class ArrivalScorer:
         self.features, self.tree, self.labels = features, tree, labels
 
     def save(self, path: str) -> None:
-        self.features.write().overwrite().save(f"{path}/features")
-        self.tree.write().overwrite().save(f"{path}/tree")
+        """Save under ``path``, which must not exist yet."""
+        self.features.write().save(f"{path}/features")
+        self.tree.write().save(f"{path}/tree")
 
     @classmethod
     def load(cls, path: str) -> "ArrivalScorer":
