@@ -80,10 +80,15 @@ def parse_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,
-             header: bool = False) -> DataFrame:
-    """CSV files as an explicit all-string table (no inference)."""
+             header: bool = False, multi_line: bool = False) -> DataFrame:
+    """CSV files as an explicit all-string table (no inference).
+
+    ``multi_line`` lets quoted fields span lines, for files that were not
+    repaired; each such file is then read by a single task.
+    """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).option("header", header).schema(schema).csv(path)
+    return (spark.read.options(**CSV_OPTIONS).option("header", header)
+            .option("multiLine", multi_line).schema(schema).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str] | None = None,

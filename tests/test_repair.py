@@ -167,3 +167,12 @@ def test_parse_by_header_names(spark):
     bad = spark.createDataFrame([("c", 2, "1,a", "unit_id,text")], df.schema)
     with pytest.raises(Exception, match="lacks used columns"):
         csvs.parse_records(bad, width=2, required=("gender",)).collect()
+
+
+def test_multi_line_csv_read(spark, scratch):
+    from plumage.sources import csv as csvs
+    path = os.path.join(scratch, "raw.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write('a,b,c\n1,"two\nlines",x\n2,"say ""hi"", ok",y\n')
+    rows = csvs.read_csv(spark, path, ("a", "b", "c"), header=True, multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [("1", "two\nlines", "x"), ("2", 'say "hi", ok', "y")]
