@@ -9,11 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# Files older than this, relative to the newest file seen, would be skipped by
+# the file source; late deliveries must still be read.
+LATE_FILE_AGE = "3650d"
+
+
 def read_table_stream(spark: SparkSession, folder: str, schema: StructType,
                       glob: str | None = None, max_files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Files under ``folder`` (optionally only those matching ``glob``) as a stream."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", LATE_FILE_AGE))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

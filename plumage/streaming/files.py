@@ -16,14 +16,14 @@ from plumage.plans.export import clean_parsed
 from plumage.sources import csv as csvs
 from plumage.sources.repair import repair_records
 from plumage.sources.scan import _path_part
-from plumage.streaming.common import batch_partition_writer, run
+from plumage.streaming.common import LATE_FILE_AGE, batch_partition_writer, run
 
 
 def watch_files(spark: SparkSession, folder: str, glob: str | None = "*.csv",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``(file, text)``: one row per new file under ``folder``."""
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", LATE_FILE_AGE))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -1,6 +1,7 @@
 """Streams fed in several steps with restarts end equal to the batch results."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,16 @@ def test_scoring_stream_uses_saved_model(spark, sf0001, scratch):
     got = spark.read.parquet(os.path.join(scratch, "out"))
     want = sa.ArrivalScorer.load(f"{work}/model").score(arrivals)
     _same(got, want)
+
+
+def test_late_file_with_old_timestamp_is_read(spark, sf0001, scratch):
+    arrivals = spark.read.parquet(f"{sf0001}/profile_arrivals.parquet")
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    for part in _drip(arrivals, src, 2, ["arrived_at", "unit_id"]):
+        if part == 2:
+            late = os.path.join(src, "part-002")
+            month_ago = time.time() - 30 * 86400
+            for name in os.listdir(late):
+                os.utime(os.path.join(late, name), (month_ago, month_ago))
+        sa.clean_arrivals_stream(spark, src, arrivals.schema, out, ckpt)
+    _same(spark.read.parquet(out), clean_profiles(arrivals, passthrough=("arrived_at",)))
