@@ -65,3 +65,14 @@ def test_feature_importances(spark, sf0001):
         total = sum(r.importance for r in out if r.model == model)
         assert abs(total - 1.0) < 1e-9
     assert all(0 <= r.slot < 2014 for r in out)
+
+
+def test_no_python_in_model_plans(spark, sf0001):
+    mi = jobs.prepare_model_input(catalog.cleaned(spark, sf0001), run_folder(spark, "plans"))
+    models = jobs.fit_models(mi, forest_min_instances=5)
+    frames = [mi.fitted.transform(mi.split_rows), jobs.predictions(models, mi),
+              catalog.tf_idf(spark, sf0001), catalog.csv_scan(spark, sf0001)]
+    for df in frames:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(p in plan for p in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython",
+                                           "MapInPandas", "FlatMapGroupsInPandas"))
