@@ -1,11 +1,4 @@
-"""Order-aware scans over files and ordered line tables.
-
-``prefix_sum`` is the distributed running sum used by the line scan and the
-record repairs: rows are cut into chunks of at most ``chunk`` consecutive
-positions, each chunk is summed on its own, a running sum over the (much
-smaller) chunk table gives each chunk its offset, and a window bounded by the
-chunk finishes the job.  No task ever holds a whole file, however large.
-"""
+"""Ordered scans of files: physical lines with stable positions, field counts."""
 
 from __future__ import annotations
 
@@ -14,34 +7,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Consecutive positions summed inside one window partition.
+# Consecutive positions of a file handled by one window partition in the
+# order-dependent record repairs.
 CHUNK = 1 << 16
 
 
-def prefix_sum(df: DataFrame, group: str, position: str, value: Column | str, output: str,
-               chunk: int = CHUNK, inclusive: bool = False) -> DataFrame:
-    """Add ``output``: the sum of ``value`` over earlier positions of the same group.
-
-    ``position`` must be an integer ordering key (gaps allowed).  With
-    ``inclusive`` the row's own value is added.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    keyed = df.withColumns({"_chunk": F.floor(F.col(position) / chunk), "_v": value})
-    totals = keyed.groupBy(group, "_chunk").agg(F.sum("_v").alias("_total"))
-    # One row per chunk: this window is small even when a group is huge.
-    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(group, "_chunk",
-                            F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    upto = -1 if not inclusive else 0
-    inside = (Window.partitionBy(group, "_chunk").orderBy(position)
-              .rowsBetween(Window.unboundedPreceding, upto))
-    local = keyed.withColumn("_local", F.coalesce(F.sum("_v").over(inside), F.lit(0)))
-    return (local.join(offsets, [group, "_chunk"])
-            .withColumn(output, F.col("_offset") + F.col("_local"))
-            .drop("_chunk", "_v", "_offset", "_local"))
-
-
-def _path_part(folder: str) -> str:
+def path_part(folder: str) -> str:
     """The path of ``folder`` without scheme and authority, without a trailing slash."""
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
 
@@ -69,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     before = (Window.partitionBy("_path").orderBy("_block")
               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    root = _path_part(folder)
+    root = path_part(folder)
     relative = F.substring(F.col("_path"), F.instr(F.col("_path"), F.lit(root + "/")) + len(root) + 1,
                            1 << 30)
     return (scan.join(blocks.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plumage.plans.export import clean_parsed
 from plumage.sources import csv as csvs
 from plumage.sources.repair import repair_records
-from plumage.sources.scan import _path_part
+from plumage.sources.scan import path_part
 from plumage.streaming.common import LATE_FILE_AGE, batch_partition_writer, run
 
 
@@ -28,7 +28,7 @@ def watch_files(spark: SparkSession, folder: str, glob: str | None = "*.csv",
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = _path_part(folder)
+    root = path_part(folder)
     path = F.col("_metadata.file_path")
     relative = F.substring(path, F.instr(path, F.lit(root + "/")) + len(root) + 1, 1 << 30)
     return reader.load(folder).select(F.url_decode(relative).alias("file"),

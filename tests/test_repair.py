@@ -67,16 +67,6 @@ def test_field_count(spark):
     assert [r.n for r in df.select(scan.field_count("line").alias("n")).collect()] == [3, 3, 3, 1, 1]
 
 
-def test_prefix_sum_ignores_chunking(spark):
-    rows = [("f", i, i % 3) for i in range(1, 200)] + [("g", i, 1) for i in range(1, 50)]
-    df = spark.createDataFrame(rows, "file string, line_no bigint, v int")
-    whole = {(r.file, r.line_no): r.s for r in scan.prefix_sum(df, "file", "line_no", "v", "s").collect()}
-    small = {(r.file, r.line_no): r.s for r in
-             scan.prefix_sum(df, "file", "line_no", "v", "s", chunk=7).collect()}
-    assert whole == small
-    assert whole[("g", 49)] == 48
-
-
 @pytest.mark.parametrize("fn", [repair.repair_records, repair.repair_records_compat,
                                 repair.repair_rejects])
 @pytest.mark.parametrize("chunk", [2, 3, 7, 64])
