@@ -68,6 +68,20 @@ def category_bins_check(train: DataFrame, features: Sequence[str], max_bins: int
                       bins.alias("bins"), ((F.col("levels") + 1) <= bins).alias("ok"))
 
 
+def bins_check_from_dictionary(dictionary: DataFrame, feature: str,
+                               max_bins: int = 160) -> DataFrame:
+    """``category_bins_check`` read off a fitted dictionary of a never-null column.
+
+    The dictionary already holds one row per level with its row count, so the
+    check needs no further pass over the training rows.
+    """
+    totals = dictionary.agg(F.count(F.lit(1)).alias("levels"), F.sum("rows").alias("_rows"))
+    bins = F.least(F.lit(max_bins).cast("bigint"), F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint"))
+    return totals.select(F.lit(feature).alias("feature"), F.col("levels").cast("bigint").alias("levels"),
+                         (F.col("levels") + 1).cast("bigint").alias("categories"),
+                         bins.alias("bins"), ((F.col("levels") + 1) <= bins).alias("ok"))
+
+
 def ensure_category_bins(check: DataFrame) -> None:
     """Raise a clear error when a categorical feature has more levels than bins."""
     bad = check.where(~F.col("ok")).collect()

@@ -110,9 +110,11 @@ def fit_features(clean: DataFrame, fit_rows: DataFrame, spec: FeatureSpec = Feat
     """
     label_dictionary = dic.fit_dictionary(clean, spec.label)
     labels = dic.dictionary_levels(label_dictionary)
-    if check_bins:
-        dic.ensure_category_bins(dic.category_bins_check(fit_rows, [spec.category], spec.max_bins))
     category_dictionary = dic.fit_dictionary(fit_rows, spec.category)
+    if check_bins:
+        # The category is filled before fitting, so every training row has a level.
+        dic.ensure_category_bins(dic.bins_check_from_dictionary(
+            category_dictionary, spec.category, spec.max_bins))
     levels = dic.dictionary_levels(category_dictionary)
     text_model = text.fit_text_features(fit_rows, spec.texts, spec.num_features, fit_counts)
     stages = [dic.indexer(labels, spec.label, "label"),

@@ -101,3 +101,14 @@ def test_test_rows_do_not_change_fitted_weights(spark, sf0001):
                               .otherwise(F.col("text")))
     b = fit_features(changed, changed.where(F.col("split") == "train")).idf_weights()
     assert a.exceptAll(b).count() == 0
+
+
+def test_bins_check_from_dictionary_matches_direct_check(spark, sf001):
+    rows = catalog.cleaned(spark, sf001)
+    direct = dic.category_bins_check(rows, ["user_timezone"]).collect()
+    via = dic.bins_check_from_dictionary(dic.fit_dictionary(rows, "user_timezone"),
+                                         "user_timezone").collect()
+    assert [tuple(r) for r in direct] == [tuple(r) for r in via]
+    small = spark.createDataFrame([(str(i),) for i in range(20)], "tz string")
+    row = dic.bins_check_from_dictionary(dic.fit_dictionary(small, "tz"), "tz", 10).first()
+    assert (row.levels, row.categories, row.bins, row.ok) == (20, 21, 10, False)
