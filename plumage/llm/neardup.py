@@ -34,17 +34,17 @@ def _runs(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_bands(texts: DataFrame, width: int) -> DataFrame:
-    """(id, band keys) for each row (id, text) that has a word."""
+    """The band keys of each text; null for a text without a word."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_groups(batch["text"]):
                 part = batch.slice(first, last - first)
                 runs, per_text = _runs(part["text"], width)
                 found = band_keys(dart_signatures(runs, per_text, BANDS * ROWS))
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), BANDS).cast(pa.list_(pa.int64()))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), BANDS, mask=pa.array(per_text == 0))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in ("doc_id", "hash", "check")), lists],
-                    ["doc_id", "hash", "check", "bands"]).filter(pa.array(per_text > 0))
+                    [*(part[c] for c in ("doc_id", "hash", "check")), lists.cast(pa.list_(pa.int64()))],
+                    ["doc_id", "hash", "check", "bands"])
     return texts.mapInArrow(keys, "doc_id long, hash long, check int, bands array<long>")
 
 
@@ -95,8 +95,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
     another class, until a pass finds no new link.  So large groups of copies
     cost a few comparisons per text.
 
-    Null texts and texts without a word are in a class of their own doc_id.
-    Rows without doc_id get null for both.  An empty table gives no rows.
+    Texts without a word are linked only to equal ones.  Each null text is a
+    class of its own.  Rows without doc_id get null for both.  An empty table gives no rows.
     """
     known = docs.where("doc_id is not null")
     text_key = [F.xxhash64("text").alias("hash"), F.hash("text").alias("check")]
