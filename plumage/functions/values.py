@@ -11,6 +11,8 @@ from plumage.schema import MISSING_LEVEL
 HEX_PATTERN = r"^[+-]?[0-9a-fA-F]+\z"
 # A whole decimal integer, optionally signed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A decimal number with an optional type letter, NaN or an infinity, between white space.
+NUMBER_PATTERN = (r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?|nan|inf|infinity)\s*\z")
 
 
 def _col(c: Column | str) -> Column:
@@ -36,12 +38,11 @@ def hex_to_int(c: Column | str) -> Column:
 def to_double(c: Column | str) -> Column:
     """Tolerant numeric cast: decimal text, NaN and infinities parse, other text is null.
 
-    Spark's cast already trims surrounding white space and reads ``42d``,
-    ``1.2E+05``, ``inf`` and ``Infinity``; only a signed NaN needs help.
+    Spark's cast alone would also read hexadecimal floats and no signed NaN.
     """
-    c = _col(c)
-    signed_nan = F.lower(F.trim(c)).isin("+nan", "-nan")
-    return F.when(signed_nan, F.lit(float("nan"))).otherwise(c.try_cast("double"))
+    plain = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.when(plain.rlike(r"(?i)^[+-]nan\z"), F.lit(float("nan"))).when(
+        plain.rlike(NUMBER_PATTERN), plain.try_cast("double"))
 
 
 def whole_integer(c: Column | str) -> Column:

@@ -1,18 +1,20 @@
-"""Account-level label quality: how often one account's records disagree.
+"""Questions about accounts, each of which may hold any share of all records.
 
-Crowd labels are given per record, but an account has one true class.  The
-count runs as a partial (map-side) aggregate on ``(account, label)``, so an
-account holding a large share of all records is pre-aggregated in every task
-before the shuffle; the second aggregation sees one row per account and label.
+Labels are given per record, but an account has one true class and writes in
+one style.  All counts start with a partial (map-side) aggregate per account,
+so the records of a busy account are summed up in every task before the
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumage.operators import evaluation as ev
+from plumage.operators.split import TEST, TRAIN, test_rows
 from plumage.schema import CLASSES, LABEL
 
 
@@ -35,3 +37,54 @@ def account_label_conflicts(df: DataFrame, account: str = "handle", label: str =
                       (F.col("records") - majority_rows).cast("bigint").alias("conflicts"),
                       ((F.col("records") - majority_rows) / F.col("records")).alias("conflict_share"),
                       F.col("labels").cast("int").alias("labels"))
+
+
+def split_leakage(df: DataFrame, account: str = "handle", split: str = "split") -> DataFrame:
+    """``(account, train_rows, test_rows)`` of accounts with rows in both splits."""
+    return (df.where(F.col(account).isNotNull()).groupBy(account)
+            .agg(F.count_if(F.col(split) == TRAIN).alias("train_rows"),
+                 F.count_if(F.col(split) == TEST).alias("test_rows"))
+            .where("train_rows > 0 and test_rows > 0"))
+
+
+def accuracy_by_familiarity(predictions: DataFrame, train: DataFrame, account: str = "handle") -> DataFrame:
+    """Accuracy on test rows of accounts that occur in ``train`` (seen) and of others, per model.
+
+    Rows without an account are unseen.  ``majority_share`` is what a constant
+    guess would reach.
+    """
+    known = train.where(F.col(account).isNotNull()).select(F.col(account).alias("_known")).distinct()
+    by = ("model", "seen")
+    rows = (test_rows(predictions).join(known, F.col(account) == F.col("_known"), "left")
+            .withColumn("seen", F.col("_known").isNotNull()))
+    confusion = ev.confusion_counts(rows, by)
+    return (ev.metrics_from_confusion(confusion, by)
+            .join(ev.majority_baseline(confusion, by).select(*by, "majority_share"), list(by))
+            .select(*by, "rows", "majority_share", "accuracy", "weighted_f1"))
+
+
+def class_terms(df: DataFrame, words: dict[str, str], limit: int = 50, account: str = "handle",
+                label: str = LABEL) -> DataFrame:
+    """The ``limit`` words that most mark the accounts of each class, per text source.
+
+    ``words`` names the column of word lists of each source.  A word's excess
+    is how many more accounts of the class have it than its spread over all
+    accounts would give.  Ties go by word.
+    """
+    known = df.where(F.col(account).isNotNull())
+    sizes = known.select(account, label).distinct().groupBy(label).agg(F.count(F.lit(1)).alias("_class"))
+    sizes = sizes.withColumn("_all", F.sum("_class").over(Window.partitionBy()))
+    lists = F.array(*[F.struct(F.lit(s).alias("source"), F.array_distinct(c).alias("words"))
+                      for s, c in words.items()])
+    used = (known.select(account, label, F.inline(lists)).select(account, label, "source", F.explode("words").alias("word"))
+            .where("word <> ''").distinct())
+    counts = (used.groupBy("source", "word", label).agg(F.count(F.lit(1)).alias("class_accounts"))
+              .withColumn("accounts", F.sum("class_accounts").over(Window.partitionBy("source", "word")))
+              .join(sizes, label)
+              # Whole numbers keep ties exact.
+              .withColumn("_excess", F.col("class_accounts") * F.col("_all") - F.col("accounts") * F.col("_class"))
+              .where("_excess > 0"))
+    order = Window.partitionBy("source", label).orderBy(F.desc("_excess"), "word")
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+            .select("source", label, "rank", "word", "class_accounts", "accounts",
+                    (F.col("_excess") / F.col("_all")).alias("excess")))

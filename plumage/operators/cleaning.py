@@ -105,6 +105,11 @@ def clean_without_labels(df: DataFrame, compat: bool = False) -> DataFrame:
     return drop_incomplete(out)
 
 
+def fold_copies(df: DataFrame) -> DataFrame:
+    """Rows that are equal in all columns as one row, with their number in ``copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def preview(df: DataFrame, n: int = 10, order: Sequence[str] = (KEY,)) -> DataFrame:
     """A repeatable preview: the first ``n`` rows by ``order`` (a distributed top-k)."""
     return df.orderBy(*order).limit(n)
@@ -112,6 +117,6 @@ def preview(df: DataFrame, n: int = 10, order: Sequence[str] = (KEY,)) -> DataFr
 
 __all__ = [
     "CALENDAR_COLUMNS", "cast_numeric", "clean_profiles", "clean_without_labels",
-    "derive_columns", "derived_columns", "drop_incomplete", "keep_labels", "not_missing",
+    "derive_columns", "derived_columns", "drop_incomplete", "fold_copies", "keep_labels", "not_missing",
     "preview", "project_columns",
 ]

@@ -2,9 +2,10 @@
 
 A dictionary maps each distinct level of a column to an index by descending
 row count, ties by level in code-point order; any other value, null
-included, maps to the extra index ``k`` (the number of levels).  Fitting is
-one grouped count, so only the distinct levels - not the rows - reach the
-driver, and only after their number has been checked against a limit.
+included, maps to the extra index ``k`` (the number of levels).  A fitted
+dictionary is a table of any size and ``index_column`` joins with it.  Models
+need their levels on the driver: those of labels, and of categories that have
+passed the check against the tree's bins.
 """
 
 from __future__ import annotations
@@ -15,27 +16,27 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dictionary that is brought to the driver to build an indexer.
-MAX_LEVELS = 100_000
-
 
 def fit_dictionary(df: DataFrame, column: str) -> DataFrame:
     """``(level, index, rows)`` for each non-null value of ``column``."""
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(F.col(column).alias("level"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    # The ranking window sees one row per distinct level, not one per record.
-    order = Window.orderBy(F.col("rows").desc(), F.col("level").asc())
-    return counts.select("level", (F.row_number().over(order) - 1).cast("int").alias("index"),
-                         "rows")
+              .agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("_start", F.substring("level", 1, 2)))
+    # Levels are ranked among those with the same count and start; a small table of these
+    # groups tells how many levels come before, so no task sorts all levels.
+    group = ["rows", "_start"]
+    before = Window.orderBy(F.desc("rows"), "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*group).orderBy("level"))
+    return (counts.withColumn("_inside", inside).join(offsets, group)
+            .select("level", (F.col("_before") + F.col("_inside") - 1).cast("int").alias("index"), "rows"))
 
 
-def dictionary_levels(dictionary: DataFrame, max_levels: int = MAX_LEVELS) -> list[str]:
-    """The levels of a fitted dictionary in index order, checked against ``max_levels``."""
-    head = dictionary.orderBy("index").select("level").limit(max_levels + 1).collect()
-    if len(head) > max_levels:
-        raise ValueError(f"dictionary has more than {max_levels} levels")
-    return [r.level for r in head]
+def dictionary_levels(dictionary: DataFrame) -> list[str]:
+    """The levels of a fitted dictionary in index order, brought to the driver for a model."""
+    return [r.level for r in dictionary.orderBy("index").select("level").collect()]
 
 
 def indexer(levels: Sequence[str], column: str, output: str) -> StringIndexerModel:
@@ -44,9 +45,13 @@ def indexer(levels: Sequence[str], column: str, output: str) -> StringIndexerMod
                                           handleInvalid="keep")
 
 
-def index_column(df: DataFrame, column: str, levels: Sequence[str], output: str) -> DataFrame:
-    """Add ``output``, the double index of ``column`` in the dictionary ``levels``."""
-    return indexer(levels, column, output).transform(df)
+def index_column(df: DataFrame, column: str, dictionary: DataFrame, output: str) -> DataFrame:
+    """Add ``output``, the double index of ``column`` in a fitted dictionary."""
+    levels = dictionary.select(F.col("level").alias("_level"), F.col("index").alias("_index"))
+    unseen = dictionary.count()
+    return (df.join(levels, F.col(column) == F.col("_level"), "left")
+            .withColumn(output, F.coalesce("_index", F.lit(unseen)).cast("double"))
+            .drop("_level", "_index"))
 
 
 def category_bins_check(train: DataFrame, features: Sequence[str], max_bins: int = 160) -> DataFrame:

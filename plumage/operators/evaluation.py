@@ -123,3 +123,31 @@ def majority_baseline(confusion: DataFrame, by: Sequence[str] = GROUP, label: st
     return out.select(*by, (-F.col("_best.neg")).alias("majority_label"),
                       share.alias("majority_share"), accuracy.alias("accuracy"),
                       (accuracy - share).alias("lift"))
+
+
+def log_loss(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "label",
+             probability: str = "probability", least: float = 1e-15) -> DataFrame:
+    """``(by..., rows, log_loss)``: the mean of -ln p over the probabilities of the true classes.
+
+    A probability below ``least``, or a missing one, counts as ``least``.
+    """
+    p = F.coalesce(F.get(probability, F.col(label).cast("int")), F.lit(0.0))
+    return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                   F.avg(-F.log(F.greatest(p, F.lit(least)))).alias("log_loss"))
+
+
+def calibration(scored: DataFrame, classes: int, by: Sequence[str] = GROUP, label: str = "label",
+                probability: str = "probability", bins: int = 10) -> DataFrame:
+    """``(by..., label, bin, rows, mean_probability, observed_share)`` of each class.
+
+    Every row counts once for each class, in the bin of its probability; a
+    lower edge belongs to its bin, and probability 1 to the last one.
+    """
+    each = F.array(*[F.struct(F.lit(float(i)).alias("class"),
+                              F.coalesce(F.get(probability, F.lit(i)), F.lit(0.0)).alias("p"))
+                     for i in range(classes)])
+    rows = scored.select(*by, F.col(label).alias("_true"), F.inline(each))
+    place = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    return (rows.groupBy(*by, F.col("class").alias("label"), place.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_probability"),
+                 F.avg((F.col("_true") == F.col("class")).cast("int")).alias("observed_share")))

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IDFModel,
+    SQLTransformer,
+    StopWordsRemover,
+    Tokenizer,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +28,6 @@ from plumage.schema import KEY, TEXT_COLUMNS
 
 NUM_FEATURES = 1000
 
-_VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 @dataclass(frozen=True)
 class TextColumns:
@@ -30,6 +35,10 @@ class TextColumns:
 
     source: str
 
+    @property
+    def lower(self) -> str:
+        return f"{self.source}_lower"
+
     @property
     def tokens(self) -> str:
         return f"{self.source}_tokens"
@@ -47,9 +56,15 @@ class TextColumns:
         return f"{self.source}_features"
 
 
+def lower_case(source: str) -> SQLTransformer:
+    """Lower-case by Unicode's rules; ``Tokenizer`` alone follows the machine's locale."""
+    return SQLTransformer(statement=f"SELECT *, lower(`{source}`) AS `{TextColumns(source).lower}` FROM __THIS__")
+
+
 def tokenizer(source: str) -> Tokenizer:
-    """Lower-case and split at each single white-space character."""
-    return Tokenizer(inputCol=source, outputCol=TextColumns(source).tokens)
+    """Split lower-cased text at each single white-space character."""
+    names = TextColumns(source)
+    return Tokenizer(inputCol=names.lower, outputCol=names.tokens)
 
 
 def stop_words_remover(source: str) -> StopWordsRemover:
@@ -74,7 +89,8 @@ def idf(source: str) -> IDF:
 
 
 def term_frequency_stages(source: str, num_features: int = NUM_FEATURES) -> list:
-    return [tokenizer(source), stop_words_remover(source), hashing_tf(source, num_features)]
+    return [lower_case(source), tokenizer(source), stop_words_remover(source),
+            hashing_tf(source, num_features)]
 
 
 def term_counts(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
@@ -93,7 +109,6 @@ def fit_text_features(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
     each IDF fit reads the sparse counts instead of tokenising the text again.
     ``counts`` may hand in rows that already carry the hashed counts.
     """
-    tf_stages = [st for s in sources for st in term_frequency_stages(s, num_features)]
     if counts is not None:
         idfs = [idf(s).fit(counts) for s in sources]
     else:
@@ -104,26 +119,19 @@ def fit_text_features(df: DataFrame, sources: Sequence[str] = TEXT_COLUMNS,
         finally:
             counts.unpersist()
     stages: list = []
-    for i, s in enumerate(sources):
-        stages += tf_stages[3 * i:3 * i + 3] + [idfs[i]]
+    for s, fitted in zip(sources, idfs):
+        stages += [*term_frequency_stages(s, num_features), fitted]
     return PipelineModel(stages=stages)
 
 
-def parse_vector(vector: Column | str) -> Column:
-    """``struct<type, size, indices, values>`` of an ML vector (read through its JSON form)."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON)["v"]
-
-
 _ENTRIES = "array<struct<bucket:int,value:double>>"
 
 
 def vector_entries(parsed: Column) -> Column:
-    """``array<struct<bucket, value>>`` of the stored entries of a parsed vector.
+    """``array<struct<bucket, value>>`` of the stored entries of a unwrapped vector.
 
     A sparse vector yields its stored indices and values; a dense one every
-    slot.  ``parsed`` should be a column computed once per row
-    (``parse_vector``), since it is referenced more than once.
+    slot.  ``parsed`` is the vector's own struct, from ``unwrap_udt``.
     """
     sparse = F.arrays_zip(parsed["indices"], parsed["values"]).cast(_ENTRIES)
     dense = F.arrays_zip(F.sequence(F.lit(0), F.size(parsed["values"]) - 1),
@@ -143,7 +151,7 @@ def bucket_rows(df: DataFrame, vectors: dict[str, str], key: str = KEY,
                 value: str = "tf") -> DataFrame:
     """``(key, source, bucket, value)`` for each stored entry of each source's vector."""
     entries = long_form(df, vectors, key, "v").select(key, "source",
-                                                      parse_vector("v").alias("_parsed"))
+                                                      F.unwrap_udt("v").alias("_parsed"))
     return entries.select(key, "source", F.inline(vector_entries(F.col("_parsed")))).select(
         key, "source", "bucket", F.col("value").alias(value))
 

@@ -31,13 +31,18 @@ from plumage.sources.scan import field_count as field_count_column
 from plumage.sources.sinks import write_records
 from plumage.streaming import arrivals as sa
 from plumage.streaming import metrics as sm
+from plumage.streaming.common import read_latest
 
 # Class names of the stored predictions, in index order.
 PREDICTION_LABELS = ("female", "male", "brand")
 
 
+def table_path(sf_dir: str, name: str) -> str:
+    return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(sf_dir, name))
 
 
 def profile_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,7 +150,6 @@ def derive_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sql_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The derived columns computed by named SQL functions from SQL text."""
     register_functions(spark)
-    profile_records(spark, sf_dir).createOrReplaceTempView("profile_records")
     parts = ", ".join(
         f"{fn}({src}) AS {prefix}{part}"
         for src, prefix in (("created", "account_created_"), ("tweet_created", "tweet_created_"))
@@ -155,7 +159,7 @@ def sql_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.sql(
         "SELECT unit_id, fill_missing(user_timezone) AS user_timezone, "
         "hex_to_int(link_color) AS link_color, hex_to_int(sidebar_color) AS sidebar_color, "
-        f"{parts} FROM profile_records")
+        f"{parts} FROM {{records}}", records=profile_records(spark, sf_dir))
 
 
 def drop_incomplete(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,6 +175,11 @@ def clean_profiles_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned(spark, sf_dir, compat=True)
 
 
+def dedupe_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each distinct cleaned record once, with the number of its copies."""
+    return cl.fold_copies(cleaned(spark, sf_dir))
+
+
 def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cl.preview(cleaned(spark, sf_dir))
 
@@ -200,15 +209,14 @@ def category_bins_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean = cleaned(spark, sf_dir)
-    labels = dic.dictionary_levels(dic.fit_dictionary(clean, "gender"))
-    return dic.index_column(clean.select(KEY, "gender"), "gender", labels, "label")
+    return dic.index_column(clean.select(KEY, "gender"), "gender",
+                            dic.fit_dictionary(clean, "gender"), "label")
 
 
 def index_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = hash_split(cleaned(spark, sf_dir))
-    levels = dic.dictionary_levels(dic.fit_dictionary(train_rows(rows), "user_timezone"))
-    return dic.index_column(rows.select(KEY, "user_timezone"), "user_timezone", levels,
-                            "ind_user_timezone")
+    return dic.index_column(rows.select(KEY, "user_timezone"), "user_timezone",
+                            dic.fit_dictionary(train_rows(rows), "user_timezone"), "ind_user_timezone")
 
 
 def decode_label(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -267,6 +275,20 @@ def majority_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ev.majority_baseline(ev.confusion_counts(predictions(spark, sf_dir)))
 
 
+def scored_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return table(spark, sf_dir, "scored_probabilities")
+
+
+def log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good each model's class probabilities are, not only its choices."""
+    return ev.log_loss(scored_probabilities(spark, sf_dir))
+
+
+def probability_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often a class that was given some probability is the true one."""
+    return ev.calibration(scored_probabilities(spark, sf_dir), len(PREDICTION_LABELS))
+
+
 # Text features ---------------------------------------------------------
 
 def _term_frequencies(spark, sf_dir):
@@ -412,6 +434,27 @@ def account_label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.account_label_conflicts(profile_records(spark, sf_dir))
 
 
+def account_split_leakage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts with records in both the training and the test split."""
+    clean = cl.clean_profiles(profile_records(spark, sf_dir), passthrough=("handle",))
+    return accounts.split_leakage(hash_split(clean))
+
+
+def accuracy_on_new_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both models on held-out records of accounts that are new to them, and of known ones."""
+    clean = cl.clean_profiles(profile_records(spark, sf_dir), passthrough=("handle",))
+    mi = jobs.prepare_model_input(clean, run_folder(spark, "accuracy_on_new_accounts"), keep=("handle",))
+    predicted = jobs.predictions(jobs.fit_models(mi), mi, (KEY, "split", "label", "handle"))
+    return accounts.accuracy_by_familiarity(predicted, mi.train)
+
+
+def class_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that mark the accounts of each class."""
+    clean = cl.clean_profiles(profile_records(spark, sf_dir), passthrough=("handle",))
+    counted = tx.term_counts(spread(clean.where("handle is not null")))
+    return accounts.class_terms(counted, {s: tx.TextColumns(s).words for s in ("text", "description")})
+
+
 # Export lines ----------------------------------------------------------
 
 def export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -455,10 +498,7 @@ def csv_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
         raise ValueError("export files disagree on their header; parse them with csv_scan")
     folder = f"{run_folder(spark, 'csv_scan_inferred')}/records"
     write_records(repair.repair_records(lines), folder)
-    return csvs.read_csv_inferred(spark, folder, names[0])
-
-
-__all__ = [n for n in dir() if not n.startswith("_")]
+    return csvs.infer_types(csvs.read_records(spark, folder, names[0]))
 
 
 # Streams ---------------------------------------------------------------
@@ -469,35 +509,53 @@ def _stream_paths(spark, name):
 
 
 def stream_clean_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All arrivals cleaned as a stream."""
     schema = table(spark, sf_dir, "profile_arrivals").schema
     out, ckpt = _stream_paths(spark, "stream_clean_arrivals")
-    sa.clean_arrivals_stream(spark, sf_dir, schema, out, ckpt, glob="profile_arrivals.parquet")
+    sa.clean_arrivals_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
     return spark.read.parquet(out)
 
 
-def stream_score_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    work = run_folder(spark, "stream_score_arrivals")
-    mi, tree = jobs.fit_tree(cleaned(spark, sf_dir), work)
-    scorer = sa.ArrivalScorer(mi.fitted.model, tree, mi.fitted.labels)
-    scorer.save(f"{work}/model")
+def stream_score_arrivals(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """All arrivals scored as a stream by a saved tree.
+
+    A later call with the same ``work`` folder goes on where the last one
+    ended, with the same model; by default each call starts afresh.
+    """
+    work = work or run_folder(spark, "stream_score_arrivals")
+
+    def fit() -> sa.ArrivalScorer:
+        mi, tree = jobs.fit_tree(cleaned(spark, sf_dir), run_folder(spark, "stream_score_arrivals"))
+        return sa.ArrivalScorer(mi.fitted.model, tree, mi.fitted.labels)
+
     schema = table(spark, sf_dir, "profile_arrivals").schema
-    sa.score_arrivals_stream(spark, sa.ArrivalScorer.load(f"{work}/model"), sf_dir, schema,
-                          f"{work}/table", f"{work}/checkpoint", glob="profile_arrivals.parquet")
+    sa.score_arrivals_stream(spark, sa.ArrivalScorer.saved(spark, f"{work}/model", fit),
+                             table_path(sf_dir, "profile_arrivals"), schema, f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
 
 
 def stream_confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Confusion counts of all predictions, kept as a stream."""
     schema = predictions(spark, sf_dir).schema
     out, ckpt = _stream_paths(spark, "stream_confusion_counts")
-    sm.confusion_counts_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
-    return spark.read.parquet(out)
+    sm.confusion_counts_stream(spark, table_path(sf_dir, "predictions"), schema, out, ckpt)
+    return read_latest(spark, out)
 
 
 def stream_model_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The metrics report of all predictions, kept as a stream."""
     schema = predictions(spark, sf_dir).schema
     out, ckpt = _stream_paths(spark, "stream_model_report")
-    sm.model_report_stream(spark, sf_dir, schema, out, ckpt, glob="predictions.parquet")
-    return spark.read.parquet(out)
+    sm.model_report_stream(spark, table_path(sf_dir, "predictions"), schema, out, ckpt)
+    return read_latest(spark, out)
+
+
+def arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, how many records arrived and how many of them late, kept as a stream."""
+    schema = table(spark, sf_dir, "profile_arrivals").schema
+    out, ckpt = _stream_paths(spark, "arrival_lateness")
+    sa.lateness_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
+    return read_latest(spark, out)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -11,6 +11,7 @@ all-string schema, clean, featurise, split, train both models and report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumage.functions.values import whole_integer
 from plumage.operators.cleaning import clean_profiles
@@ -18,7 +19,7 @@ from plumage.plans import jobs
 from plumage.schema import KEY
 from plumage.session import write_table
 from plumage.sources import csv as csvs
-from plumage.sources.repair import repair_records
+from plumage.sources.repair import repair_records, repair_records_compat
 from plumage.sources.scan import read_lines
 from plumage.sources.sinks import write_records
 
@@ -48,11 +49,21 @@ def shared_header(lines: DataFrame) -> list[str]:
     return list(names[0])
 
 
-def export_to_model_report(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
-    """Metrics per model and split, from raw export files to a written report."""
+def export_to_model_report(spark: SparkSession, folder: str, work_dir: str,
+                           compat: bool = False) -> DataFrame:
+    """Metrics per model and split, from raw export files to a written report.
+
+    ``compat`` gives the historic run: field-count repair, lenient dates,
+    features fitted on all rows, and the split by the key's text as it stands.
+    """
     lines = read_lines(spark, folder)
     names = shared_header(lines)
+    records = repair_records_compat(lines).where("first_line > 1") if compat else repair_records(lines)
     repaired = f"{work_dir}/repaired"
-    write_records(repair_records(lines), repaired)
-    parsed = csvs.read_csv(spark, repaired, names)
-    return jobs.train_and_compare(clean_parsed(parsed), work_dir)
+    write_records(records, repaired)
+    parsed = csvs.read_records(spark, repaired, names)
+    if compat:
+        clean = clean_profiles(parsed.withColumn(KEY, F.coalesce(KEY, F.lit(""))), compat=True)
+    else:
+        clean = clean_parsed(parsed)
+    return jobs.train_and_compare(clean, work_dir, fit_on_all=compat)

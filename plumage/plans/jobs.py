@@ -105,12 +105,12 @@ def predictions(models: dict[str, object], model_input: ModelInput,
 def train_and_compare(clean: DataFrame, work_dir: str, spec: FeatureSpec = FeatureSpec(),
                       fit_on_all: bool = False, forest_seed: int = md.FOREST_SEED,
                       forest_min_instances: int = 70) -> DataFrame:
-    """Both models on both splits: the metrics report, written under ``work_dir``."""
+    """Both models on both splits: confusion counts and the metrics report, written under ``work_dir``."""
     model_input = prepare_model_input(clean, work_dir, spec, fit_on_all)
     models = fit_models(model_input, forest_seed=forest_seed,
                         forest_min_instances=forest_min_instances)
-    report = ev.model_report(predictions(models, model_input))
-    return write_table(report, f"{work_dir}/report")
+    confusion = write_table(ev.confusion_counts(predictions(models, model_input)), f"{work_dir}/confusion")
+    return write_table(ev.metrics_from_confusion(confusion), f"{work_dir}/report")
 
 
 def fit_tree(clean: DataFrame, work_dir: str, spec: FeatureSpec = FeatureSpec(),

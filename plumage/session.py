@@ -37,21 +37,31 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and restart its lineage there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark._jsc.hadoopConfiguration()), own
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores when it has fewer partitions than cores.
+def exists(spark: SparkSession, path: str) -> bool:
+    files, own = file_system(spark, path)
+    return files.exists(own)
 
-    Small inputs (one file, one row group) arrive as a single partition, which
-    would run tokenisation and tree induction on one core.  Large inputs
-    already have more splits than cores and pass through untouched, so no
-    shuffle is added at scale.
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet, creating its parent folder."""
+    files, own = file_system(spark, source)
+    new = file_system(spark, target)[1]
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(own, new):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows out evenly to ``partitions``, by default ``spark.sql.shuffle.partitions``.
+
+    Tokenisation and tree induction need even partitions, which input files
+    seldom give.  The number is a setting and does not follow the input's size
+    or layout, so a seeded forest draws the same samples whatever the files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -1,33 +1,44 @@
 """CSV parsing of repaired export records.
 
-Records are parsed with Spark's own CSV parser (``from_csv`` on a record
-column, ``spark.read.csv`` on files): fields split at commas outside double
-quotes, doubled quotes unescaped, empty fields null, short records padded
-with nulls, fields past the header's width ignored.  Column names come from
-each file's header line.
+A record is one line of text.  Its fields are split at the commas outside
+double quotes, wherever in a field the quotes stand; records of any number of
+fields parse.  Column names come from each file's header line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.schema import EXPORT_COLUMNS, RECORD_WIDTH, USED_COLUMNS
 
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "lineSep": "\n",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Types tried for a column, in this order; text that fits none stays text.
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "boolean")
 
 
-def positional_schema(width: int = RECORD_WIDTH) -> str:
-    return ", ".join(f"_c{i} STRING" for i in range(width))
+def fields(record: Column | str, width: int = RECORD_WIDTH) -> Column:
+    """``array<string>`` of the first ``width`` CSV fields of a record, empty ones null.
 
+    A quoted field loses its outer quotes, and doubled quotes inside become
+    one.  A quote that never closes reaches to the end of the record.
+    """
+    record = F.col(record) if isinstance(record, str) else record
+    # Every other piece between quotes lies outside them.  A record holds no line feed, so
+    # line feeds can mark the ends of fields.
+    pieces = F.transform(F.split(record, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece))
+    raw = F.slice(F.split(F.array_join(pieces, '"'), "\n", width + 1), 1, width)
 
-def fields(record, width: int = RECORD_WIDTH):
-    """``array<string>`` of the first ``width`` CSV fields of a record column."""
-    parsed = F.from_csv(record, positional_schema(width), CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+    def value(field: Column) -> Column:
+        closed = field.endswith('"') & (F.regexp_count(field, F.lit('"')) % 2 == 0)
+        inner = F.substring(field, F.lit(2), F.length(field) - F.when(closed, 2).otherwise(1))
+        plain = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        return F.nullif(plain, F.lit(""))
+    return F.transform(raw, value)
 
 
 def header_names(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
@@ -59,24 +70,25 @@ def parse_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
     # Parse the record and its header exactly once each, inside a generator:
     # later filters on the parsed columns stop at its output instead of
     # re-parsing the text once per reference.
-    schema = positional_schema(width)
     once = records.select(*keep, F.inline(F.array(F.struct(
-        F.from_csv(F.col("record"), schema, CSV_OPTIONS).alias("_p"),
-        F.from_csv(F.col(header), schema, CSV_OPTIONS).alias("_h")))))
-    padded = F.array(F.lit(None).cast("string"), *[F.col("_p")[f"_c{i}"] for i in range(width)])
-    names = F.array(*[F.col("_h")[f"_c{i}"] for i in range(width)])
+        fields("record", width).alias("_p"), fields(header, width).alias("_h")))))
     wanted = F.array(*[F.lit(c) for c in columns])
-    # Position 0 (a column the header lacks) selects the leading null.
-    positions = F.transform(wanted, lambda n: F.array_position(names, n).cast("int") + 1)
-    missing = F.array_except(F.array(*[F.lit(c) for c in required]), names)
-    located = once.select(*keep, padded.alias("_padded"), positions.alias("_pos"),
-                          F.array_join(missing, ", ").alias("_missing"))
+    # A column that the header lacks has position -1, which gives null.
+    positions = F.transform(wanted, lambda n: F.array_position("_h", n).cast("int") - 1)
+    missing = F.array_join(F.array_except(F.array(*[F.lit(c) for c in required]), "_h"), ", ")
+    located = once.select(*keep, "_p", positions.alias("_pos"), missing.alias("_missing"))
+    # The check is a filter, which stays whatever columns are used later.
     stop = F.raise_error(F.concat(F.lit("export header lacks used columns: "), F.col("_missing")))
-    values = [F.element_at(F.col("_padded"), F.col("_pos")[i]) for i in range(len(columns))]
-    exprs = [F.col(k) for k in keep] + values
-    # The header check rides on the first output column, so it cannot be pruned.
-    exprs[0] = F.when(F.col("_missing") == "", exprs[0]).otherwise(stop)
-    return located.select(*[e.alias(n) for e, n in zip(exprs, [*keep, *columns])])
+    return (located.where(F.when(F.col("_missing") == "", F.lit(True)).otherwise(stop))
+            .select(*keep, *[F.when(F.col("_pos")[i] >= 0, F.get("_p", F.col("_pos")[i])).alias(c)
+                             for i, c in enumerate(columns)]))
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Repaired records, one per line, as a table of strings."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    once = lines.select(F.inline(F.array(F.struct(fields("value", len(columns)).alias("_p")))))
+    return once.select(*[F.get("_p", F.lit(i)).alias(c) for i, c in enumerate(columns)])
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COLUMNS,
@@ -91,17 +103,14 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_COL
             .option("multiLine", multi_line).schema(schema).csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                      header: bool = False, multi_line: bool = False,
-                      escape: str = '"') -> DataFrame:
-    """CSV files with column types inferred from the data.
+def infer_types(df: DataFrame) -> DataFrame:
+    """``df`` with each text column cast to the first of INFERRED_TYPES that all its values fit.
 
-    Names come from ``columns`` or, with ``header``, from the files.  Inference
-    reads colour codes such as ``000123`` or ``1E5`` as numbers, so the cleaning
-    rules need the explicit all-string scan (``read_csv``); this reader is for
-    exploring an export.  ``escape='\\'`` and ``multi_line=True`` give the
-    reader's historic behaviour on unrepaired files.
+    Colour codes such as ``000123`` or ``1E5`` turn into numbers this way, so
+    the cleaning rules start from text; this view is for exploring an export.
     """
-    df = (spark.read.options(**{**CSV_OPTIONS, "escape": escape}).option("header", header)
-          .option("multiLine", multi_line).option("inferSchema", True).csv(path))
-    return df.toDF(*columns[:len(df.columns)]) if columns else df
+    fits = df.agg(*[F.bool_and(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()).alias(f"{i}_{kind}")
+                    for i, c in enumerate(df.columns) for kind in INFERRED_TYPES],
+                  *[F.count(c).alias(f"{i}_known") for i, c in enumerate(df.columns)]).first()
+    kind = lambda i: next((k for k in INFERRED_TYPES if fits[f"{i}_known"] and fits[f"{i}_{k}"]), "string")
+    return df.select(*[F.col(c).try_cast(kind(i)).alias(c) for i, c in enumerate(df.columns)])

@@ -13,17 +13,16 @@ fragment; shorter lines are joined with the marker until the buffer reaches
 ``repair_rejects`` returns what that rule loses.
 
 Both are two-pass segmented scans.  Lines are cut into chunks of ``CHUNK``
-consecutive positions of a file.  Pass one is an order-free partial
-aggregate per chunk (counts and extreme line numbers), from which a small
-per-chunk table of carried state is derived.  Pass two shuffles the lines
-once by ``(file, chunk)``, runs one window per chunk and joins the carried
-state.  Records are assembled inside their chunk with no further exchange;
-only the rare records (or runs of short lines) that cross a chunk boundary
-are regrouped.  No task ever holds a whole file unless one record spans it.
+consecutive positions of a file.  Pass one sums up each chunk, from which a
+small per-chunk table of carried state is derived.  Pass two assembles the
+records inside each chunk; only those that cross a chunk boundary are
+regrouped.  No task ever holds a whole file unless one record spans it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,118 +117,132 @@ def repair_records(lines: DataFrame, marker: str = LINE_BREAK_MARKER,
 
 
 # Field-count repair ----------------------------------------------------
+#
+# The rule keeps a buffer of short lines.  What it does next depends on two counts
+# only: the buffer's commas that have an even number of quotes after them if an even
+# number of quotes follows the buffer, and if an odd number does.  The first is below
+# min_fields - 1 while the buffer is open, and the second matters up to there, so a
+# buffer has few states: 0 if empty, else 1 + first * min_fields + second.
+
+def _short_lines(lines: DataFrame, min_fields: int, chunk: int) -> DataFrame:
+    """The lines with fewer fields than a record; a gap between two of them is a complete line."""
+    stats = field_stats("line")
+    return _chunked(lines, chunk).select(
+        "file", "_chunk", "line_no", "line", stats["even"].alias("even"), stats["odd"].alias("odd"),
+        stats["quotes_odd"].alias("swap")).where(1 + F.col("even") < min_fields)
 
-def _compat_runs(lines: DataFrame, min_fields: int, marker: str, chunk: int) -> DataFrame:
-    """Each run of short lines with the complete line that ends it, folded by the buffer rule.
 
-    A complete line belongs to the run it closes (both have the same number
-    of complete lines before them), so one aggregation sees every line and
-    the fold emits complete lines, rebuilt records and lost fragments.
-    """
-    stats = field_stats("line")
-    body = _chunked(lines, chunk).withColumns({
-        "_complete": (1 + stats["even"]) >= min_fields, "_even": stats["even"],
-        "_oddc": stats["odd"], "_qodd": stats["quotes_odd"]})
-    summary = body.groupBy("file", "_chunk").agg(
-        F.sum(F.col("_complete").cast("int")).alias("_n_complete"),
-        F.max_by(~F.col("_complete"), F.col("line_no")).alias("_last_short"))
-    order = Window.partitionBy("file").orderBy("_chunk")
-    chunks = summary.select(
-        "file", "_chunk", "_n_complete", "_last_short",
-        F.coalesce(F.sum("_n_complete").over(order.rowsBetween(*_BEFORE)), F.lit(0)).alias("_offset"),
-        F.coalesce(F.lag("_last_short").over(order), F.lit(False)).alias("_from_prev"),
-        F.lead("_chunk").over(order).isNotNull().alias("_has_next"))
-    local = body.withColumn("_before", F.coalesce(
-        F.sum(F.col("_complete").cast("int")).over(_line_window()), F.lit(0)))
-    keyed = local.join(chunks, ["file", "_chunk"]).withColumn("_run", F.col("_offset") + F.col("_before"))
-    item = F.struct("line_no", "line", "_complete", "_even", "_oddc", "_qodd")
-    pieces = (keyed.groupBy("file", "_chunk", "_run")
-              .agg(F.collect_list(item).alias("_items"),
-                   F.first("_offset").alias("_off"), F.first("_n_complete").alias("_n"),
-                   F.first("_from_prev").alias("_fp"), F.first("_last_short").alias("_ls"),
-                   F.first("_has_next").alias("_hn")))
-    spans = (((F.col("_run") == F.col("_off")) & F.col("_fp"))
-             | ((F.col("_run") == F.col("_off") + F.col("_n")) & F.col("_ls") & F.col("_hn")))
-    whole = pieces.where(~spans).select("file", "_run", "_items")
-    merged = (pieces.where(spans).groupBy("file", "_run")
-              .agg(F.flatten(F.collect_list("_items")).alias("_items")))
-    runs = whole.unionByName(merged)
-    return runs.select("file", "_run", F.aggregate(F.array_sort("_items"), _empty_buffer(),
-                                                   _step(min_fields, marker)).alias("_acc"))
-
-
-_RECORDS = "array<struct<first_line:bigint,record:string>>"
-_LOST = "array<struct<first_line:bigint,last_line:bigint,fragment:string,reason:string>>"
-
-
-def _empty_buffer() -> Column:
-    return F.struct(
-        F.array().cast(_RECORDS).alias("out"), F.array().cast(_LOST).alias("lost"),
-        F.lit(False).alias("has"), F.lit(None).cast("bigint").alias("first"),
-        F.lit(None).cast("bigint").alias("last"), F.lit(None).cast("string").alias("text"),
-        F.lit(0).alias("g0"), F.lit(0).alias("g1"))
-
-
-def _state(acc, out=None, lost=None, has=False, first=None, last=None, text=None,
-           g0=None, g1=None) -> Column:
-    none = F.lit(None)
-    return F.struct(
-        (out if out is not None else acc["out"]).alias("out"),
-        (lost if lost is not None else acc["lost"]).alias("lost"),
-        F.lit(has).alias("has"),
-        (first if first is not None else none.cast("bigint")).alias("first"),
-        (last if last is not None else none.cast("bigint")).alias("last"),
-        (text if text is not None else none.cast("string")).alias("text"),
-        (g0 if g0 is not None else F.lit(0)).alias("g0"),
-        (g1 if g1 is not None else F.lit(0)).alias("g1"))
-
-
-def _step(min_fields: int, marker: str):
-    """One line into the buffer.
-
-    A complete line is emitted as it is and discards the buffer.  A short
-    line opens the buffer or is appended after ``marker``; the buffer is
-    emitted once it reaches ``min_fields``.  ``g0`` / ``g1`` count the
-    buffer's commas that have an even number of quotes after them when an
-    even / odd number of quotes follows the buffer, so its field count is
-    ``1 + g0`` without re-reading its text.
+def _chunk_exits(min_fields: int):
+    """Per chunk: the buffer's state after its short lines, for each state before them.
+
+    ``opened`` is the line that opened the buffer, -1 if it was open before.  If a
+    complete line lies between the short ones, both lists hold one entry only.
     """
-    def step(acc, x):
-        lose = F.when(acc["has"], F.concat(acc["lost"], F.array(F.struct(
-            acc["first"].alias("first_line"), acc["last"].alias("last_line"),
-            acc["text"].alias("fragment"), F.lit("complete_line").alias("reason"))))
-        ).otherwise(acc["lost"])
-        passed = _state(acc, out=F.concat(acc["out"], F.array(F.struct(
-            x["line_no"].alias("first_line"), x["line"].alias("record")))), lost=lose)
-        opened = _state(acc, has=True, first=x["line_no"], last=x["line_no"], text=x["line"],
-                        g0=x["_even"], g1=x["_oddc"])
-        text = F.concat(acc["text"], F.lit(marker), x["line"])
-        g0 = F.when(x["_qodd"], acc["g1"]).otherwise(acc["g0"]) + x["_even"]
-        g1 = F.when(x["_qodd"], acc["g0"]).otherwise(acc["g1"]) + x["_oddc"]
-        emitted = _state(acc, out=F.concat(acc["out"], F.array(F.struct(
-            acc["first"].alias("first_line"), text.alias("record")))))
-        grown = _state(acc, has=True, first=acc["first"], last=x["line_no"], text=text, g0=g0, g1=g1)
-        return (F.when(x["_complete"], passed).when(~acc["has"], opened)
-                .when(1 + g0 >= min_fields, emitted).otherwise(grown))
-    return step
+    def exits(table: pa.Table) -> pa.Table:
+        table = table.sort_by("line_no")
+        at, even, odd = (table[c].to_numpy() for c in ("line_no", "even", "odd"))
+        swap = table["swap"].to_pylist()
+        gaps = np.flatnonzero(np.diff(at) != 1)
+        state = np.zeros(1, int) if len(gaps) else np.arange(1 + (min_fields - 1) * min_fields)
+        held = state > 0
+        first, second = np.where(held, divmod(state - 1, min_fields), 0)
+        opened = np.full(len(state), -1)
+        for i in range(gaps[-1] + 1 if len(gaps) else 0, len(at)):
+            if swap[i]:
+                first, second = second, first
+            opened = np.where(held, opened, at[i])
+            first = np.where(held, first, 0) + even[i]
+            second = np.minimum(np.where(held, second, 0) + odd[i], min_fields - 1)
+            held = 1 + first < min_fields
+        state = np.where(held, 1 + first * min_fields + second, 0)
+        return pa.table({"file": table["file"][:1], "_chunk": table["_chunk"][:1],
+                         "from": pa.array([at[0]]), "upto": pa.array([at[-1]]),
+                         "states": pa.array([state.tolist()], pa.list_(pa.int32())),
+                         "opened": pa.array([opened.tolist()], pa.list_(pa.int64()))})
+    return exits
+
+
+def _entry_states(table: pa.Table) -> pa.Table:
+    """Per chunk of a file: the buffer's state before its first short line, and the line that opened it."""
+    found, state, first, last = [], 0, None, None
+    for row in table.sort_by("_chunk").to_pylist():
+        if row["from"] != (last or 0) + 1:
+            state = 0
+        found.append({"file": row["file"], "_chunk": row["_chunk"], "state": state,
+                      "opened": first if state else None})
+        way = state if len(row["states"]) > 1 else 0
+        state, last = row["states"][way], row["upto"]
+        if row["opened"][way] >= 0:
+            first = row["opened"][way]
+    return pa.Table.from_pylist(found, pa.schema([
+        ("file", pa.string()), ("_chunk", pa.int64()), ("state", pa.int32()), ("opened", pa.int64())]))
+
+
+def _chunk_pieces(min_fields: int, marker: str):
+    """The buffers of a chunk's short lines: full ones are records, others fragments."""
+    def pieces(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("line_no").to_pylist()
+        state, first_line = rows[0]["state"], rows[0]["opened"]
+        first, second = divmod(state - 1, min_fields) if state else (0, 0)
+        found, text, last = [], [], rows[0]["line_no"] - 1
+
+        def close(whole: bool) -> None:
+            found.append({"file": rows[0]["file"], "first_line": first_line, "last_line": last,
+                          "part": rows[0]["_chunk"], "text": marker.join(text), "whole": whole})
+            text.clear()
+
+        for row in rows:
+            if row["line_no"] != last + 1:
+                if text:
+                    close(False)
+                first_line = None
+            last = row["line_no"]
+            if first_line is None:
+                first_line, first, second = last, 0, 0
+            if row["swap"]:
+                first, second = second, first
+            first, second = first + row["even"], second + row["odd"]
+            text.append(row["line"])
+            if 1 + first >= min_fields:
+                close(True)
+                first_line = None
+        if text:
+            close(False)
+        return pa.Table.from_pylist(found, pa.schema([
+            ("file", pa.string()), ("first_line", pa.int64()), ("last_line", pa.int64()),
+            ("part", pa.int64()), ("text", pa.string()), ("whole", pa.bool_())]))
+    return pieces
+
+
+def _buffers(lines: DataFrame, min_fields: int, marker: str, chunk: int) -> DataFrame:
+    """``(file, first_line, last_line, text, whole)`` of every buffer of short lines."""
+    short = _short_lines(lines, min_fields, chunk)
+    entries = (short.drop("line").groupBy("file", "_chunk").applyInArrow(
+        _chunk_exits(min_fields), "file string, _chunk long, `from` long, upto long, "
+                                  "states array<int>, opened array<long>")
+        .groupBy("file").applyInArrow(_entry_states, "file string, _chunk long, state int, opened long"))
+    pieces = short.join(entries, ["file", "_chunk"]).groupBy("file", "_chunk").applyInArrow(
+        _chunk_pieces(min_fields, marker), "file string, first_line long, last_line long, part long, "
+                                           "text string, whole boolean")
+    parts = F.array_sort(F.collect_list(F.struct("part", "text")))
+    return pieces.groupBy("file", "first_line").agg(
+        F.max("last_line").alias("last_line"), F.max_by("whole", "part").alias("whole"),
+        F.array_join(F.transform(parts, lambda p: p["text"]), marker).alias("text"))
 
 
 def repair_records_compat(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                           marker: str = LINE_BREAK_MARKER, chunk: int = CHUNK) -> DataFrame:
     """``(file, first_line, record)`` by the field-count rule; header line included."""
-    return _compat_runs(lines, min_fields, marker, chunk).select("file", F.inline("_acc.out"))
+    complete = lines.where(1 + field_stats("line")["even"] >= min_fields).select(
+        "file", F.col("line_no").alias("first_line"), F.col("line").alias("record"))
+    return complete.unionByName(_buffers(lines, min_fields, marker, chunk).where("whole")
+                                .select("file", "first_line", F.col("text").alias("record")))
 
 
 def repair_rejects(lines: DataFrame, min_fields: int = RECORD_WIDTH,
                    marker: str = LINE_BREAK_MARKER, chunk: int = CHUNK) -> DataFrame:
-    """Fragments the field-count rule discards, with ``complete_line`` or ``end_of_file``.
-
-    A buffer still open when its run's lines are exhausted was not closed by
-    a complete line, so it is the end of the file that loses it.
-    """
-    folded = _compat_runs(lines, min_fields, marker, chunk)
-    at_end = F.when(F.col("_acc.has"), F.array(F.struct(
-        F.col("_acc.first").alias("first_line"), F.col("_acc.last").alias("last_line"),
-        F.col("_acc.text").alias("fragment"), F.lit("end_of_file").alias("reason")))
-    ).otherwise(F.array().cast(_LOST))
-    return folded.select("file", F.inline(F.concat(F.col("_acc.lost"), at_end)))
+    """Fragments the field-count rule discards, with ``complete_line`` or ``end_of_file``."""
+    ends = lines.groupBy("file").agg(F.max("line_no").alias("_end"))
+    reason = F.when(F.col("last_line") == F.col("_end"), "end_of_file").otherwise("complete_line")
+    return (_buffers(lines, min_fields, marker, chunk).where("not whole").join(ends, "file")
+            .select("file", "first_line", "last_line", F.col("text").alias("fragment"), reason.alias("reason")))

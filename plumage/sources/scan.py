@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumage.session import run_folder, write_table
+
 # Consecutive positions of a file handled by one window partition in the
 # order-dependent record repairs.
 CHUNK = 1 << 16
@@ -17,7 +21,15 @@ def path_part(folder: str) -> str:
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")
 
 
-def read_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+def relative_path(url: Column, folder: str) -> Column:
+    """The path below ``folder`` of a file's URL, with its percent escapes decoded."""
+    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    root = path_part(folder) + "/"
+    return F.substring(path, F.instr(path, F.lit(root)) + len(root), F.length(path))
+
+
+def read_lines(spark: SparkSession, folder: str, glob: str | None = None,
+               files: Sequence[str] | None = None) -> DataFrame:
     """``(file, line_no, line)`` for every physical line of the files under ``folder``.
 
     Lines are split at line feeds only, so a carriage return stays part of its
@@ -25,12 +37,15 @@ def read_lines(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     from 1 in file order and does not depend on how files are split into
     tasks: each line is keyed by its file block and its row id, which is
     consecutive within a block, and blocks get their offsets from a small
-    per-block table.
+    per-block table, written first so that its size is known.  ``files`` narrows
+    the scan to these paths.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    scan = reader.text(folder).select(
+    # A path is read as a pattern, so the signs of patterns in it are escaped.
+    paths = folder if files is None else [re.sub(r"([\\*?\[\]{}])", r"\\\1", f) for f in files]
+    scan = reader.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -40,11 +55,9 @@ def read_lines(spark: SparkSession, folder: str, glob: str | None = None) -> Dat
     before = (Window.partitionBy("_path").orderBy("_block")
               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    root = path_part(folder)
-    relative = F.substring(F.col("_path"), F.instr(F.col("_path"), F.lit(root + "/")) + len(root) + 1,
-                           1 << 30)
-    return (scan.join(blocks.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
-            .select(F.url_decode(relative).alias("file"),
+    blocks = write_table(blocks.select("_path", "_block", "_first", "_offset"), run_folder(spark, "blocks"))
+    return (scan.join(blocks, ["_path", "_block"])
+            .select(relative_path(F.col("_path"), folder).alias("file"),
                     (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                     "line"))
 

@@ -8,17 +8,21 @@ append exactly once across restarts.
 
 from __future__ import annotations
 
-import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumage.functions.dates import parse_timestamp
 from plumage.operators.cleaning import clean_profiles
 from plumage.operators.models import predict
 from plumage.schema import KEY
-from plumage.streaming.common import read_table_stream, run
+from plumage.session import exists, move
+from plumage.streaming.common import batch_writer, read_table_stream, run
 
 
 def clean_arrivals(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
@@ -26,16 +30,43 @@ def clean_arrivals(arrivals: DataFrame, arrival_column: str = "arrived_at") -> D
     return clean_profiles(arrivals, passthrough=(arrival_column,))
 
 
-def clean_arrivals_stream(spark: SparkSession, folder: str, schema: StructType, table: str,
-                          checkpoint: str, glob: str | None = None,
+def clean_arrivals_stream(spark: SparkSession, path: str, schema: StructType, table: str,
+                          checkpoint: str,
                           max_files_per_trigger: int | None = None, wait: bool = True):
-    stream = clean_arrivals(read_table_stream(spark, folder, schema, glob, max_files_per_trigger))
+    stream = clean_arrivals(read_table_stream(spark, path, schema, max_files_per_trigger))
     query = (stream.writeStream.format("parquet").option("path", table)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     return run(query) if wait else query
 
 
+def lateness(arrivals: DataFrame, hours: int = 48) -> DataFrame:
+    """``(day, arrivals, dated, late, late_share)`` per UTC day of arrival.
+
+    ``dated`` arrivals have a readable post time; those that came more than
+    ``hours`` after it are ``late``.
+    """
+    arrived = F.unix_micros("arrived_at")
+    posted = F.unix_micros(parse_timestamp("tweet_created"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(arrived / 86_400_000_000).cast("int"))
+    counted = (arrivals.select(day.alias("day"), posted.alias("posted"), (arrived - posted).alias("delay"))
+               .groupBy("day").agg(F.count(F.lit(1)).alias("arrivals"), F.count("posted").alias("dated"),
+                                   F.count_if(F.col("delay") > hours * 3_600_000_000).alias("late")))
+    return counted.withColumn("late_share", F.col("late") / F.nullif("dated", F.lit(0)))
+
+
+def lateness_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None, wait: bool = True):
+    """Keep the lateness of all days so far in ``table``; late rows correct their day.
+
+    State is one row per day, so no day is ever closed.
+    """
+    query = (lateness(read_table_stream(spark, path, schema, max_files_per_trigger))
+             .writeStream.outputMode("complete").foreachBatch(batch_writer(table))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run(query) if wait else query
+
+
 class ArrivalScorer:
     """A fitted feature pipeline and tree, saved once and reloaded on restart."""
 
@@ -44,9 +75,11 @@ class ArrivalScorer:
         self.features, self.tree, self.labels = features, tree, labels
 
     def save(self, path: str) -> None:
-        """Save under ``path``, which must not exist yet."""
-        self.features.write().save(f"{path}/features")
-        self.tree.write().save(f"{path}/tree")
+        """Save under ``path``, which must not exist yet; it appears once all parts are written."""
+        part = f"{path}-{uuid.uuid4().hex}"
+        self.features.write().save(f"{part}/features")
+        self.tree.write().save(f"{part}/tree")
+        move(SparkSession.active(), part, path)
 
     @classmethod
     def load(cls, path: str) -> "ArrivalScorer":
@@ -55,23 +88,25 @@ class ArrivalScorer:
         labels = list(features.stages[0].labels)
         return cls(features, tree, labels)
 
+    @classmethod
+    def saved(cls, spark: SparkSession, path: str, fit: Callable[[], "ArrivalScorer"]) -> "ArrivalScorer":
+        """The scorer saved at ``path``; if there is none, ``fit`` makes one, which is saved first."""
+        if not exists(spark, path):
+            fit().save(path)
+        return cls.load(path)
+
     def score(self, arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
         cleaned = clean_arrivals(arrivals, arrival_column)
         return predict(self.tree, self.features.transform(cleaned), self.labels,
                        (KEY, arrival_column))
 
 
-def saved_scorer_exists(path: str) -> bool:
-    local = path[5:] if path.startswith("file:") else path
-    return os.path.exists(f"{local}/tree")
-
-
-def score_arrivals_stream(spark: SparkSession, scorer: ArrivalScorer, folder: str,
+def score_arrivals_stream(spark: SparkSession, scorer: ArrivalScorer, path: str,
                           schema: StructType, table: str, checkpoint: str,
-                          glob: str | None = None, max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = None,
                           wait: bool = True):
     """Append ``unit_id, arrived_at, prediction, predicted_label`` of each arrival."""
-    stream = scorer.score(read_table_stream(spark, folder, schema, glob, max_files_per_trigger))
+    stream = scorer.score(read_table_stream(spark, path, schema, max_files_per_trigger))
     query = (stream.writeStream.format("parquet").option("path", table)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())

@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from plumage.session import file_system
 
-# Files older than this, relative to the newest file seen, would be skipped by
-# the file source; late deliveries must still be read.
-LATE_FILE_AGE = "3650d"
+#: The file source skips files that are older than the newest one by more than this.  No
+#: file is, so late deliveries are read whatever their time stamps.
+ANY_AGE = "1000000d"
 
 
-def read_table_stream(spark: SparkSession, folder: str, schema: StructType,
-                      glob: str | None = None, max_files_per_trigger: int | None = None,
-                      fmt: str = "parquet") -> DataFrame:
-    """Files under ``folder`` (optionally only those matching ``glob``) as a stream."""
-    reader = (spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFileAge", LATE_FILE_AGE))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def read_table_stream(spark: SparkSession, path: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at ``path``, one file or a folder of files, as a stream."""
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    # The source takes a single file only where it is the match of a pattern.
+    return reader.parquet(f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]")
 
 
-def batch_partition_writer(table: str, transform: Callable[[DataFrame], DataFrame]):
+def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``table/batch_id=N``.
 
     A replayed batch id overwrites its own partition only, so output is
@@ -38,14 +37,14 @@ def batch_partition_writer(table: str, transform: Callable[[DataFrame], DataFram
     return write
 
 
-def overwrite_writer(table: str, transform: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function replacing ``table`` with ``transform(batch)``.
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished batch of a table whose every batch is the whole result.
 
-    For complete-mode aggregations, whose every batch is the whole result.
+    Readers always find one, also while the stream writes the next.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(table)
-    return write
+    files, pattern = file_system(spark, f"{table}/batch_id=*/_SUCCESS")
+    done = [int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(pattern)]
+    return spark.read.parquet(f"{table}/batch_id={max(done)}")
 
 
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
@@ -54,4 +53,3 @@ def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     if query.exception():
         raise query.exception()
     return query
-

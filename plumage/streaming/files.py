@@ -1,70 +1,63 @@
 """Export files arriving in a watched folder.
 
-Each file is read whole (``wholetext``) the first time the file source lists
-it, split into ordered lines, repaired and - for the cleaning job - parsed
-with its own header and cleaned.  A file is complete when it is listed: the
-writer must move or link finished files into the folder, as usual for file
-sources.
+The stream carries only the paths of new files; each batch reads their lines
+with the batch scan, which splits large files over tasks, then repairs and -
+for the cleaning job - parses and cleans them.  A file is complete when it is
+listed: the writer must move or link finished files into the folder, as usual
+for file sources.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumage.plans.export import clean_parsed
 from plumage.sources import csv as csvs
 from plumage.sources.repair import repair_records
-from plumage.sources.scan import path_part
-from plumage.streaming.common import LATE_FILE_AGE, batch_partition_writer, run
+from plumage.sources.scan import read_lines
+from plumage.streaming.common import ANY_AGE, batch_writer, run
 
 
 def watch_files(spark: SparkSession, folder: str, glob: str | None = "*.csv",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of ``(file, text)``: one row per new file under ``folder``."""
-    reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", "true").option("maxFileAge", LATE_FILE_AGE))
+    """Stream of ``(path)``: one row per new file under ``folder``; no content is read."""
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length long, content binary")
+              .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    root = path_part(folder)
-    path = F.col("_metadata.file_path")
-    relative = F.substring(path, F.instr(path, F.lit(root + "/")) + len(root) + 1, 1 << 30)
-    return reader.load(folder).select(F.url_decode(relative).alias("file"),
-                                      F.col("value").alias("text"))
+    return reader.load(folder).select("path")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file, line_no, line)`` of whole-file rows; a final line feed ends the last line."""
-    pieces = files.select("file", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"),
-                          F.size(F.split("text", "\n", -1)).alias("_n"))
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return pieces.where(~last_empty).select("file", (F.col("pos") + 1).cast("bigint")
-                                            .alias("line_no"), "line")
+def new_lines(batch: DataFrame, folder: str) -> DataFrame:
+    """``(file, line_no, line)`` of a batch of paths."""
+    return read_lines(batch.sparkSession, folder, files=[r.path for r in batch.collect()])
 
 
-def repaired(batch: DataFrame) -> DataFrame:
-    return repair_records(file_lines(batch))
+def repaired(lines: DataFrame) -> DataFrame:
+    return repair_records(lines)
 
 
-def cleaned(batch: DataFrame) -> DataFrame:
-    return clean_parsed(csvs.parse_records(repair_records(file_lines(batch), with_header=True)))
+def cleaned(lines: DataFrame) -> DataFrame:
+    return clean_parsed(csvs.parse_records(repair_records(lines, with_header=True)))
 
 
-def repair_export_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                         glob: str | None = "*.csv", wait: bool = True):
-    """Append the repaired records of every new file to ``table``."""
+def _start(spark, folder, table, checkpoint, glob, transform, wait):
     query = (watch_files(spark, folder, glob).writeStream
-             .foreachBatch(batch_partition_writer(table, repaired))
+             .foreachBatch(batch_writer(table, lambda batch: transform(new_lines(batch, folder))))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run(query) if wait else query
 
 
+def repair_export_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
+                         glob: str | None = "*.csv", wait: bool = True):
+    """Append the repaired records of every new file to ``table``."""
+    return _start(spark, folder, table, checkpoint, glob, repaired, wait)
+
+
 def clean_export_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
                         glob: str | None = "*.csv", wait: bool = True):
     """Append the cleaned profile rows of every new file to ``table``."""
-    query = (watch_files(spark, folder, glob).writeStream
-             .foreachBatch(batch_partition_writer(table, cleaned))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query) if wait else query
+    return _start(spark, folder, table, checkpoint, glob, cleaned, wait)

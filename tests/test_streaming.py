@@ -1,7 +1,6 @@
 """Streams fed in several steps with restarts end equal to the batch results."""
 
 import os
-import time
 
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from plumage.sources.scan import read_lines
 from plumage.streaming import arrivals as sa
 from plumage.streaming import files as sf
 from plumage.streaming import metrics as sm
+from plumage.streaming.common import read_latest
 
 
 def _same(a, b):
@@ -48,8 +48,8 @@ def test_confusion_and_report_across_restarts(spark, sf001, scratch):
                                    os.path.join(scratch, "cc_ckpt"), max_files_per_trigger=1)
         sm.model_report_stream(spark, src, preds.schema, os.path.join(scratch, "mr"),
                                os.path.join(scratch, "mr_ckpt"))
-    _same(spark.read.parquet(os.path.join(scratch, "cc")), ev.confusion_counts(preds))
-    report = spark.read.parquet(os.path.join(scratch, "mr"))
+    _same(read_latest(spark, os.path.join(scratch, "cc")), ev.confusion_counts(preds))
+    report = read_latest(spark, os.path.join(scratch, "mr"))
     want = ev.model_report(preds)
     cols = ["model", "split", "rows"]
     _same(report.select(*cols), want.select(*cols))
@@ -112,8 +112,7 @@ def test_late_file_with_old_timestamp_is_read(spark, sf0001, scratch):
     for part in _drip(arrivals, src, 2, ["arrived_at", "unit_id"]):
         if part == 2:
             late = os.path.join(src, "part-002")
-            month_ago = time.time() - 30 * 86400
             for name in os.listdir(late):
-                os.utime(os.path.join(late, name), (month_ago, month_ago))
+                os.utime(os.path.join(late, name), (0, 0))
         sa.clean_arrivals_stream(spark, src, arrivals.schema, out, ckpt)
     _same(spark.read.parquet(out), clean_profiles(arrivals, passthrough=("arrived_at",)))
