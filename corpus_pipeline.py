@@ -24,18 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     The latter cost over 32 bits more in the best language than as plain bytes.
     """
     names = docs.columns
-    plain = docs.select("doc_id", "text", F.struct(*names).alias("row"))
+    others = F.struct(*[c for c in names if c != "text"]).alias("others")
+    plain = docs.select("doc_id", "text", others)
     found = predict_languages(plain, learn_languages(docs.select("doc_id", "text", "lang")))
     excess = (F.coalesce("bits", F.lit(0.0)) - 8) * F.octet_length("text")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (excess <= 32)).select("row.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (excess <= 32)).select(
+        *["text" if c == "text" else f"others.`{c}`" for c in names])
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of three lines that occur before, and count the characters anew."""
-    names = docs.columns
-    cut = drop_repeated_lines(docs.select("doc_id", "text", F.struct(*names).alias("row")))
-    return cut.select(*[F.col("text") if c == "text" else F.length("text").cast("long").alias(c)
-                        if c == "n_chars" else F.col(f"row.`{c}`").alias(c) for c in names])
+    return (drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+            .select(*docs.columns))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     outer blanks of a line ignored.  Where a window occurs more than once, all
     occurrences but the first (by doc_id, then position) are covered, and
     covered lines are removed.  The first occurrence of every distinct line
-    stays, so no wording is lost.  Adds removed_lines; all other columns stay.
+    stays, so no wording is lost.  All columns stay; removed_lines is added, and
+    takes the place of an input column of that name.
 
     Null texts stay null and short texts as they are.  Rows that share doc_id
     and text count as one document and are cut alike.  A null doc_id is an id
@@ -49,12 +50,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ends = F.concat(F.array(F.lit(-1)), "covered", F.array(F.size(split)))
     kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size("_ends") - 1), lambda i: F.slice(
         "_lines", F.col("_ends")[i - 1] + 2, F.col("_ends")[i] - F.col("_ends")[i - 1] - 1)))
-    return (docs.join(covered, docs["doc_id"].eqNullSafe(F.col("_id"))
-                      & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("others")
+    return (docs.select("doc_id", "text", others)
+            .join(covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
             .withColumn("_lines", F.when(F.col("covered").isNotNull(), split))
             .withColumn("_ends", F.when(F.col("covered").isNotNull(), ends))
             .withColumn("text", F.when(F.col("covered").isNull(), F.col("text"))
                         .otherwise(F.array_join(kept, "\n")))
             .withColumn("removed_lines", F.when(F.col("covered").isNotNull(), F.size("covered"))
                         .otherwise(0))
-            .select(*docs.columns, "removed_lines"))
+            .select(*["text" if c == "text" else f"others.`{c}`" for c in docs.columns if c != "removed_lines"],
+                    "removed_lines"))

@@ -104,7 +104,9 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_r
     """
     def usable(df: DataFrame) -> DataFrame:
         return (df.where("vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null)")
-                .select("vec_id", "vector", F.size("vector").alias("length")))
+                # New names for the columns: both tables may stem from the same one.
+                .select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"),
+                        F.size("vector").alias("length")))
     vectors, queries = usable(vectors), usable(queries)
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
