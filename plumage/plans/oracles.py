@@ -385,7 +385,46 @@ SELECT handle, records::BIGINT AS records, gender AS majority_label, rows AS maj
        labels::INT AS labels
 FROM ranked WHERE rk = 1"""
 
+DEDUPE_COPIES_SQL = f"""{_clean()}
+SELECT *, count(*) AS copies FROM clean GROUP BY ALL"""
+
+ACCOUNT_SPLIT_LEAKAGE_SQL = f"""{_clean()},
+accounts AS (SELECT DISTINCT unit_id, handle FROM profile_records WHERE handle IS NOT NULL)
+SELECT handle, count(*) FILTER ({_SPLIT} = 'train') AS train_rows,
+       count(*) FILTER ({_SPLIT} = 'test') AS test_rows
+FROM clean JOIN accounts USING (unit_id) GROUP BY handle
+HAVING train_rows > 0 AND test_rows > 0"""
+
+ARRIVAL_LATENESS_SQL = f"""
+WITH texts AS (SELECT DISTINCT tweet_created AS raw FROM profile_arrivals),{_STRICT},
+delays AS (
+  SELECT CAST(a.arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, p.ts,
+         epoch_us(a.arrived_at) - epoch_us(p.ts) AS delay
+  FROM profile_arrivals a JOIN parsed p ON p.raw IS NOT DISTINCT FROM a.tweet_created)
+SELECT day, count(*) AS arrivals, count(ts) AS dated,
+       count(*) FILTER (delay > 172800000000) AS late, late / nullif(dated, 0) AS late_share
+FROM delays GROUP BY day"""
+
+LOG_LOSS_SQL = """
+SELECT model, split, count(*) AS rows,
+       avg(-ln(greatest(coalesce(probability[CAST(label AS INT) + 1], 0), 1e-15))) AS log_loss
+FROM scored_probabilities GROUP BY model, split"""
+
+PROBABILITY_CALIBRATION_SQL = """
+WITH each AS (
+  SELECT model, split, s.label AS truth, CAST(c.i AS DOUBLE) AS label,
+         coalesce(probability[c.i + 1], 0) AS p
+  FROM scored_probabilities s CROSS JOIN range(3) c(i))
+SELECT model, split, label, CAST(least(floor(10 * p), 9) AS INT) AS bin, count(*) AS rows,
+       avg(p) AS mean_probability, avg(CAST(truth = label AS INT)) AS observed_share
+FROM each GROUP BY ALL"""
+
 ORACLES: dict[str, str] = {
+    "dedupe_copies": DEDUPE_COPIES_SQL,
+    "account_split_leakage": ACCOUNT_SPLIT_LEAKAGE_SQL,
+    "arrival_lateness": ARRIVAL_LATENESS_SQL,
+    "log_loss": LOG_LOSS_SQL,
+    "probability_calibration": PROBABILITY_CALIBRATION_SQL,
     "parse_timestamp": PARSE_TIMESTAMP_SQL,
     "parse_timestamp_compat": PARSE_TIMESTAMP_COMPAT_SQL,
     "epoch_millis": EPOCH_MILLIS_SQL,

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("profile_records", "profile_arrivals", "export_lines", "predictions")
+TABLES = ("profile_records", "profile_arrivals", "export_lines", "predictions",
+          "scored_probabilities")
 
 
 def _value(v):

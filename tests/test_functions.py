@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from plumage.functions.values import to_double
 from plumage.functions import dates, values
 from plumage.functions.registry import register_functions
 from tests.frames import duck
@@ -141,3 +142,11 @@ def test_date_helpers_return_dates(spark):
     ts = spark.createDataFrame([("12/5/13 1:48",)], "raw string").select(
         dates.parse_timestamp_ntz("raw").alias("t")).first().t
     assert ts == dt.datetime(2013, 12, 5, 1, 48)
+
+
+def test_only_decimal_numbers_are_cast(spark):
+    texts = ["0x1p3", "0x1F", "\t-nan", " 42d ", ".5", "5.", "-Infinity", "1e", "12,345", "", "."]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(to_double("t").alias("v")).collect()]
+    assert got[2] != got[2]
+    assert got[:2] + got[3:] == [None, None, 42.0, 0.5, 5.0, float("-inf"), None, None, None, None]

@@ -166,3 +166,16 @@ def test_multi_line_csv_read(spark, scratch):
         fh.write('a,b,c\n1,"two\nlines",x\n2,"say ""hi"", ok",y\n')
     rows = csvs.read_csv(spark, path, ("a", "b", "c"), header=True, multi_line=True).collect()
     assert [tuple(r) for r in rows] == [("1", "two\nlines", "x"), ("2", 'say "hi", ok', "y")]
+
+
+def test_file_names_are_kept_apart(spark, scratch):
+    folder = os.path.join(scratch, "a folder+")
+    os.makedirs(folder)
+    names = ["a+b.csv", "a b.csv", "a%20b.csv", "a[b].csv"]
+    for name in names:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(name + "\n")
+    rows = scan.read_lines(spark, folder).collect()
+    assert sorted((r.file, r.line_no, r.line) for r in rows) == sorted((n, 1, n) for n in names)
+    some = scan.read_lines(spark, folder, files=[os.path.join(folder, n) for n in names[::3]]).collect()
+    assert sorted(r.file for r in some) == sorted(names[::3])

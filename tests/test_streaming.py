@@ -116,3 +116,16 @@ def test_late_file_with_old_timestamp_is_read(spark, sf0001, scratch):
                 os.utime(os.path.join(late, name), (0, 0))
         sa.clean_arrivals_stream(spark, src, arrivals.schema, out, ckpt)
     _same(spark.read.parquet(out), clean_profiles(arrivals, passthrough=("arrived_at",)))
+
+
+def test_table_streams_read_folders_of_files(spark, sf0001, scratch):
+    for name in ("profile_arrivals", "predictions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    _same(catalog.stream_clean_arrivals(spark, scratch), catalog.stream_clean_arrivals(spark, sf0001))
+    _same(catalog.stream_confusion_counts(spark, scratch), catalog.confusion_counts_by_model(spark, sf0001))
+
+
+def test_scoring_goes_on_with_the_saved_model(spark, sf0001, scratch, monkeypatch):
+    first = catalog.stream_score_arrivals(spark, sf0001, scratch).collect()
+    monkeypatch.setattr(jobs, "fit_tree", None)  # a second fit would fail
+    assert sorted(catalog.stream_score_arrivals(spark, sf0001, scratch).collect()) == sorted(first)

@@ -112,3 +112,21 @@ def test_bins_check_from_dictionary_matches_direct_check(spark, sf001):
     small = spark.createDataFrame([(str(i),) for i in range(20)], "tz string")
     row = dic.bins_check_from_dictionary(dic.fit_dictionary(small, "tz"), "tz", 10).first()
     assert (row.levels, row.categories, row.bins, row.ok) == (20, 21, 10, False)
+
+
+def test_lower_case_ignores_the_machine_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        df = spark.createDataFrame([("I TITLE",)], "text string")
+        assert tx.term_counts(df, ("text",)).first().text_tokens == ["i", "title"]
+    finally:
+        locale.setDefault(before)
+
+
+def test_dictionary_of_many_levels(spark):
+    levels = 150_000
+    df = spark.range(levels).selectExpr("format_string('%06d', id) AS v")
+    indexed = dic.index_column(df, "v", dic.fit_dictionary(df, "v"), "i")
+    assert indexed.where("i = CAST(v AS INT)").count() == levels
