@@ -534,6 +534,30 @@ def stream_score_arrivals(spark: SparkSession, sf_dir: str, work: str | None = N
     return spark.read.parquet(f"{work}/table")
 
 
+def classify_unlabelled_profiles(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """A class for every record without an accepted label, from a saved forest.
+
+    A later call with the same ``work`` folder reuses the forest, its
+    dictionaries and text weights; by default each call fits them afresh.
+    """
+    work = work or run_folder(spark, "classify_unlabelled_profiles")
+
+    def fit() -> sa.ArrivalScorer:
+        mi = _model_input(spark, sf_dir, "classify_unlabelled_profiles")
+        forest = jobs.fit_models(mi, ("random_forest",))["random_forest"]
+        return sa.ArrivalScorer(mi.fitted.model, forest, mi.fitted.labels)
+
+    return sa.ArrivalScorer.saved(spark, f"{work}/model", fit).classify_unlabelled(profile_records(spark, sf_dir))
+
+
+def stream_current_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every arriving record once, in its latest delivered state, kept as a stream."""
+    schema = table(spark, sf_dir, "profile_arrivals").schema
+    out, ckpt = _stream_paths(spark, "stream_current_profiles")
+    sa.current_profiles_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
+    return read_latest(spark, out)
+
+
 def stream_confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Confusion counts of all predictions, kept as a stream."""
     schema = predictions(spark, sf_dir).schema

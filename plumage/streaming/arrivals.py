@@ -11,16 +11,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumage.functions.dates import parse_timestamp
 from plumage.operators.cleaning import clean_profiles
-from plumage.operators.models import predict
-from plumage.schema import KEY
+from plumage.operators.models import predict, score
+from plumage.schema import CLASSES, KEY, LABEL, USED_COLUMNS
 from plumage.session import exists, move
 from plumage.streaming.common import batch_writer, read_table_stream, run
 
@@ -55,36 +54,62 @@ def lateness(arrivals: DataFrame, hours: int = 48) -> DataFrame:
     return counted.withColumn("late_share", F.col("late") / F.nullif("dated", F.lit(0)))
 
 
+def current_profiles(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
+    """Each record once, cleaned, in the state that was delivered last.
+
+    A record whose last state fails the cleaning rules is absent, even if an
+    earlier one passed.  States that arrived at the same time go by their values.
+    """
+    state = F.struct(arrival_column, *USED_COLUMNS)
+    latest = arrivals.groupBy(KEY).agg(F.max(state).alias("state")).select(KEY, "state.*")
+    return clean_profiles(latest, passthrough=(arrival_column,))
+
+
+def _keep_whole(result: DataFrame, table: str, checkpoint: str, wait: bool):
+    """Write the whole result of a streaming aggregation as a new version after each batch."""
+    query = (result.writeStream.outputMode("complete").foreachBatch(batch_writer(table))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run(query) if wait else query
+
+
 def lateness_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, wait: bool = True):
     """Keep the lateness of all days so far in ``table``; late rows correct their day.
 
     State is one row per day, so no day is ever closed.
     """
-    query = (lateness(read_table_stream(spark, path, schema, max_files_per_trigger))
-             .writeStream.outputMode("complete").foreachBatch(batch_writer(table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return run(query) if wait else query
+    return _keep_whole(lateness(read_table_stream(spark, path, schema, max_files_per_trigger)),
+                       table, checkpoint, wait)
+
+
+def current_profiles_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, wait: bool = True):
+    """Keep ``current_profiles`` of all arrivals so far in ``table``.
+
+    State is the last delivery of each record, without a watermark, so a
+    redelivery counts however late it comes.
+    """
+    return _keep_whole(current_profiles(read_table_stream(spark, path, schema, max_files_per_trigger)),
+                       table, checkpoint, wait)
 
 
 class ArrivalScorer:
-    """A fitted feature pipeline and tree, saved once and reloaded on restart."""
+    """A fitted feature pipeline and a tree or forest, saved once and reloaded on restart."""
 
-    def __init__(self, features: PipelineModel, tree: DecisionTreeClassificationModel,
-                 labels: list[str]):
+    def __init__(self, features: PipelineModel, tree: Model, labels: list[str]):
         self.features, self.tree, self.labels = features, tree, labels
 
     def save(self, path: str) -> None:
         """Save under ``path``, which must not exist yet; it appears once all parts are written."""
         part = f"{path}-{uuid.uuid4().hex}"
         self.features.write().save(f"{part}/features")
-        self.tree.write().save(f"{part}/tree")
+        PipelineModel([self.tree]).write().save(f"{part}/tree")
         move(SparkSession.active(), part, path)
 
     @classmethod
     def load(cls, path: str) -> "ArrivalScorer":
         features = PipelineModel.load(f"{path}/features")
-        tree = DecisionTreeClassificationModel.load(f"{path}/tree")
+        tree = PipelineModel.load(f"{path}/tree").stages[0]
         labels = list(features.stages[0].labels)
         return cls(features, tree, labels)
 
@@ -100,6 +125,19 @@ class ArrivalScorer:
         return predict(self.tree, self.features.transform(cleaned), self.labels,
                        (KEY, arrival_column))
 
+    def classify_unlabelled(self, records: DataFrame) -> DataFrame:
+        """``unit_id, gender, predicted_label, confidence`` of each record without an accepted label.
+
+        Records must pass all other cleaning rules; copies give one row.
+        ``gender`` is the text as it stands, ``confidence`` the probability of
+        the predicted class.
+        """
+        unlabelled = (records.where(F.col(LABEL).isNull() | ~F.col(LABEL).isin(*CLASSES))
+                      .withColumns({"given": F.col(LABEL), LABEL: F.coalesce(LABEL, F.lit(""))}))
+        cleaned = clean_profiles(unlabelled, classes=None, passthrough=("given",)).dropDuplicates([KEY])
+        return score(self.tree, self.features.transform(cleaned), self.labels, (KEY, "given")).select(
+            KEY, F.col("given").alias(LABEL), "predicted_label", F.array_max("probability").alias("confidence"))
+
 
 def score_arrivals_stream(spark: SparkSession, scorer: ArrivalScorer, path: str,
                           schema: StructType, table: str, checkpoint: str,

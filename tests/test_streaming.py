@@ -125,6 +125,30 @@ def test_table_streams_read_folders_of_files(spark, sf0001, scratch):
     _same(catalog.stream_confusion_counts(spark, scratch), catalog.confusion_counts_by_model(spark, sf0001))
 
 
+def test_current_profiles_keep_the_last_delivery(spark, sf001, scratch):
+    arrivals = spark.read.parquet(f"{sf001}/profile_arrivals.parquet")
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    for _ in _drip(arrivals, src, 3, [F.desc("arrived_at"), "unit_id"]):  # older deliveries come later
+        sa.current_profiles_stream(spark, src, arrivals.schema, out, ckpt)
+    last = arrivals.groupBy("unit_id").agg(F.max("arrived_at").alias("arrived_at"))
+    want = clean_profiles(arrivals.join(last, ["unit_id", "arrived_at"]), passthrough=("arrived_at",)).distinct()
+    assert want.count() < arrivals.select("unit_id").distinct().count()
+    _same(read_latest(spark, out), want)
+
+
+def test_unlabelled_profiles_get_a_class_from_the_saved_forest(spark, sf0001, scratch, monkeypatch):
+    first = catalog.classify_unlabelled_profiles(spark, sf0001, scratch)
+    rows = first.collect()
+    monkeypatch.setattr(jobs, "fit_models", None)  # a second fit would fail
+    _same(catalog.classify_unlabelled_profiles(spark, sf0001, scratch), first)
+    records = spark.read.parquet(f"{sf0001}/profile_records.parquet")
+    open_records = records.where("coalesce(gender, '') not in ('male', 'female', 'brand')")
+    want = clean_profiles(open_records.withColumn("gender", F.lit("male"))).select("unit_id").distinct()
+    assert sorted(r.unit_id for r in rows) == sorted(r.unit_id for r in want.collect()) != []
+    assert all(r.predicted_label in ("male", "female", "brand") and 1 / 3 <= r.confidence <= 1 for r in rows)
+    assert all(r.gender not in ("male", "female", "brand") for r in rows)
+
+
 def test_scoring_goes_on_with_the_saved_model(spark, sf0001, scratch, monkeypatch):
     first = catalog.stream_score_arrivals(spark, sf0001, scratch).collect()
     monkeypatch.setattr(jobs, "fit_tree", None)  # a second fit would fail
