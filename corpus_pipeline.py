@@ -39,9 +39,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document, by doc_id, of each class of near duplicates."""
-    extra = stored(near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct(), "corpus-extra")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document, by doc_id, of each class of near duplicates.
+
+    Of rows that repeat both doc_id and text one stays; rows without doc_id stay.
+    """
+    found = stored(near_duplicates(docs).groupBy("doc_id", "class_id").agg(F.count("*").alias("rows"))
+                   .where("doc_id <> class_id or rows > 1"), "corpus-classes")
+    extra = found.where("doc_id <> class_id").select("doc_id").distinct()
+    repeated = found.where("doc_id = class_id").select("doc_id")
+    firsts = (docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+              .unionByName(docs.join(repeated, "doc_id", "left_anti")))
+    return firsts.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,20 +26,25 @@ def _stars(edges: DataFrame, both_ways: bool) -> DataFrame:
     return tied.where("a > b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is tied to one other at most, and none that is tied to another is a centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("tied"), F.lit(1).alias("centre")))
+    return (ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("centre").alias("centre"))
+            .where("tied > 0 and tied + centre > 1").isEmpty())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
-    Large-star and small-star steps alternate until the edges stay as they are.
-    Each step shuffles the edges, keeps at most as many, and writes them to
-    shared storage.
+    Large-star and small-star steps alternate until only stars are left.  Each
+    step shuffles the edges, keeps at most as many, and writes them to shared
+    storage.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    state = None
     while True:
         edges = stored(_stars(_stars(edges, True), False), "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        if _are_stars(edges):
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

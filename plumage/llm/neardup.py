@@ -81,6 +81,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def left_to_compare(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(key, id, class, main, others): what is left of the buckets that still hold several classes.
+
+    ``main`` is the bucket's largest class, ``others`` its number of texts outside that.
+    """
+    held = (members.join(classes, members["id"] == classes["node"], "left")
+            .select("key", "id", F.coalesce("component", "id").alias("class")))
+    sizes = (held.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
+             .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size")))
+    return (held.join(sizes.where("size > main.size"), "key")
+            .select("key", "id", "class", F.col("main.class").alias("main"),
+                    (F.col("size") - F.col("main.size")).alias("others")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """(doc_id, text_id, class_id) for every row of (doc_id, text); other columns are ignored.
 
@@ -89,11 +103,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
     links connect, named by its smallest doc_id.  text_id is the smallest
     doc_id with exactly this text.
 
-    Equal texts are first folded into one.  Texts that share a band are
-    compared with one centre of the band's bucket, never all with all.  Where
-    a bucket then still holds several classes, it gets another centre from
-    another class, until a pass finds no new link.  So large groups of copies
-    cost a few comparisons per text.
+    Equal texts are first folded into one.  Texts that share a band are in one
+    bucket, and all of them are compared with its first text, which then leaves
+    it.  A bucket whose texts are now in one class is done, so large groups of
+    copies cost a few comparisons per text.  In the others, texts outside the
+    largest class are compared with those of other classes, four times as many
+    in each turn, until every two texts of a bucket are in one class or compared.
 
     Texts without a word are linked only to equal ones.  Each null text is a
     class of its own.  Rows without doc_id get null for both.  An empty table gives no rows.
@@ -105,33 +120,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
     texts = stored(signed.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "bands")).alias("t"))
                    .select("hash", "check", F.col("t.doc_id").alias("id"), "t.bands"), "neardup-texts")
     rows = texts.select("id", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = stored(rows.join(shared.select("key"), "key"), "neardup-buckets")
-    wanted = stored(members.select("id").distinct(), "neardup-wanted")
+    shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    members = stored(rows.join(shared.select("key", "first"), "key"), "neardup-buckets")
+    wanted = members.select("id").distinct()
     sets = stored(shingle_sets(known.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
                                .dropDuplicates(["id"]), width), "neardup-sets")
 
-    none = docs.sparkSession.createDataFrame([], "a long, b long")
-    links, classes, seen = none, None, none
-    turn = 0
+    members = members.where("id > first")
+    pairs = members.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    classes = components(stored(similar_pairs(pairs, sets, similarity), "neardup-links"))
+    centres = 4
     while True:
-        # Each class of a bucket offers its member that this turn's hash puts first.
-        order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("turn"), "id")
-        held = members if classes is None else members.join(classes, members["id"] == classes["node"], "left")
-        held = held.withColumn("class", F.col("id") if classes is None else F.coalesce("component", "id"))
-        held = held.select("key", "id", "class")
-        ends = held.groupBy("key").agg(F.min(F.struct("class", order.alias("o"))).alias("low"),
-                                       F.max(F.struct("class", order.alias("o"))).alias("high"))
-        ends = ends.where("low.class < high.class")
-        centre = F.when(F.col("class") == F.col("low.class"), F.col("high.o.id")).otherwise(F.col("low.o.id"))
-        pairs = (held.join(ends, "key").select(F.greatest("id", centre).alias("a"), F.least("id", centre).alias("b"))
-                 .distinct().join(seen, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "neardup-pairs")
-        found = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
-        if turn and found.isEmpty():
+        left = stored(left_to_compare(members, classes), "neardup-left")
+        if left.isEmpty():
             break
-        links, seen, turn = links.unionByName(found), seen.unionByName(pairs), turn + 1
-        classes = components(links)
+        # An even draw of ``centres`` texts from each bucket's others; all of them, where there are no more.
+        draw = F.pmod(F.xxhash64("id", F.lit(centres)), F.col("others")) < centres
+        chosen = left.withColumn("chosen", (F.col("class") != F.col("main")) & draw)
+        centre = chosen.where("chosen").select("key", F.col("id").alias("centre"), F.col("class").alias("own"))
+        pairs = (left.join(centre, "key").where("class <> own")
+                 .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct())
+        found = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
+        if not found.isEmpty():
+            known_links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            classes = components(found.unionByName(known_links))
+        members, centres = chosen.where("not chosen").select("key", "id"), 4 * centres
     by_text = texts.join(classes, F.col("id") == F.col("node"), "left").select(
         "hash", "check", F.col("id").alias("text_id"), F.coalesce("component", "id").alias("class_id"))
     return (docs.select("doc_id", *text_key).join(by_text, ["hash", "check"], "left")

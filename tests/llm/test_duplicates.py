@@ -29,8 +29,8 @@ def texts(seed: int = 7) -> list[str]:
     return found
 
 
-def test_near_duplicate_classes(spark):
-    docs = texts()
+def assert_classes(spark, docs: list[str]) -> None:
+    """The classes of the texts equal those found by comparing all with all."""
     runs = [{tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in docs]
     parent = list(range(len(docs)))
 
@@ -47,6 +47,23 @@ def test_near_duplicate_classes(spark):
     assert got == {i: (docs.index(t), root(i)) for i, t in enumerate(docs)}
 
 
+def test_near_duplicate_classes(spark):
+    assert_classes(spark, texts())
+
+
+def test_texts_that_share_their_buckets_with_dissimilar_ones(spark):
+    """Made-up texts around one that is a little too far from most of them."""
+    draw = random.Random(3)
+    own = [f"w{i}" for i in range(200)]
+    docs = []
+    for i in range(60):
+        copy = list(own)
+        for place in draw.sample(range(200), 2 + i % 5):
+            copy[place] = f"x{draw.randrange(10**6)}"
+        docs.append(" ".join(copy))
+    assert_classes(spark, docs)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     ids = draw.integers(0, 1 << 63, 60).astype(np.uint64)

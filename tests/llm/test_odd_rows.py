@@ -83,3 +83,12 @@ def test_pipeline_stages(spark, scratch, rows):
         assert docs.columns == [c.split()[0] for c in SCHEMA.split(", ")]
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_one_row_of_each_class_stays(spark):
+    """Made-up rows: 1 twice over, its copy 2, two other texts under one key, and one without a key."""
+    text = "the cat is on the table and the dog sleeps"
+    rows = [(1, text), (1, text), (2, text), (3, "another tale of the sea"), (3, "le chat est sur la table"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], *rows[3:]], key=repr)
