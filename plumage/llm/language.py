@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from plumage.llm.words import text_groups
 
 ORDER = 3
+#: Texts are scored in groups of about so many bytes: a byte takes some 100 bytes of memory meanwhile.
+GROUP_BYTES = 400_000
 UNKNOWN = "und"
 
 
@@ -82,9 +84,10 @@ class ContextTrees:
     def text_bits(self, texts: list[bytes]) -> np.ndarray:
         """The code length of each text in each language."""
         windows, counts = byte_windows(texts)
-        ends = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.bits(windows), axis=0)])
-        upto = np.cumsum(counts)
-        return ends[upto] - ends[upto - counts]
+        found, filled = np.zeros((len(texts), len(self.languages))), counts > 0
+        if filled.any():
+            found[filled] = np.add.reduceat(self.bits(windows), (np.cumsum(counts) - counts)[filled], axis=0)
+        return found
 
 
 def learn_languages(labelled: DataFrame, sample_bytes: int = 3_000_000) -> ContextTrees | None:
@@ -109,7 +112,7 @@ def learn_languages(labelled: DataFrame, sample_bytes: int = 3_000_000) -> Conte
             language = batch["language"].to_numpy()
             for i in np.unique(language):
                 texts = batch["text"].filter(pa.array(language == i))
-                for first, last in text_groups(texts):
+                for first, last in text_groups(texts, GROUP_BYTES):
                     windows, _ = byte_windows(texts[first:last].cast(pa.binary()).to_pylist())
                     found, times = np.unique(windows, return_counts=True)
                     yield pa.RecordBatch.from_pydict({
@@ -136,7 +139,7 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """
     def predict(texts: pa.Array) -> pa.Array:
         parts = []
-        for first, last in text_groups(texts):
+        for first, last in text_groups(texts, GROUP_BYTES):
             group = texts[first:last].cast(pa.binary()).to_pylist()
             bits = trees.text_bits([t or b"" for t in group])
             best = bits.argmin(axis=1)

@@ -39,12 +39,12 @@ def powers(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about GROUP_BYTES of text each."""
+def text_groups(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes of text each."""
     ends = np.cumsum([0, *(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + GROUP_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         yield first, min(last, len(texts))
         first = last
 
