@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of three lines that occur before, and count the characters anew."""
+    """Cut passages of three sentences or lines that occur before, and count the characters anew."""
     return (drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 

@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without passages of three lines that occur before."""
+    """The documents without passages of three sentences or lines that occur before."""
     return drop_repeated_lines(_table(spark, folder, "documents"))
 
 

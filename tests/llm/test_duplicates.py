@@ -104,6 +104,17 @@ def test_repeated_lines(spark):
     assert sum(r.removed_lines for r in got) > 50
 
 
+def test_repeated_sentences_inside_lines(spark):
+    """Made-up texts that share a passage which starts and ends inside lines."""
+    passage = 'The sea was calm. "Who is there?" Nobody knew!'
+    docs = [f"One tale. {passage} It ends.", f"Another tale. {passage} \nIt goes on.  Then it stops. ",
+            f"{passage}\nLast line.", "海很平静。没有人来。他走了。完", "她说。海很平静。没有人来。他走了。"]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = drop_repeated_lines(df).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [docs[0], "Another tale.\nIt goes on.  Then it stops. ", "Last line.", docs[3], "她说。"]
+    assert [r.removed_lines for r in got] == [0, 3, 3, 0, 3]
+
+
 def test_fingerprints_of_neighbours(spark):
     docs = [*texts(), "", "ünï \U0001f600"]
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(5)
