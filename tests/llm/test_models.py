@@ -42,6 +42,21 @@ def test_license_notices(spark):
     assert got == {i: [name] if name else [] for i, _, name in rows}
 
 
+def test_licenses_that_differ_in_a_word(spark):
+    """Made-up notices, alone and after similar ones."""
+    rows = [("Licensed under CC BY-SA 4.0. Some words between the two. Licensed under CC BY 4.0", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+            ("Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0.", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+            ("Licensed under the Mozilla Public License, Version 2.0", ["MPL-2.0"]),
+            ("Released under the BSD License", ["BSD"]), ("Licensed under the MIT license.", ["MIT"]),
+            ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+            ("This work is licensed under the GNU General Public License v3", ["GPL"]),
+            ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+            ("Released under the Imaginary License", []), ("Licensed under CC BY 3.0", ["CC-BY-3.0"])]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: [x.license for x in r.licenses] for r in scan_licenses(df).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_largest_products(spark):
     draw = np.random.default_rng(6)
     vectors = draw.integers(-50, 50, (700, 8))
