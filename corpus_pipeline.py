@@ -22,11 +22,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop texts without a letter and texts that no learnt language explains.
 
     The latter cost over 32 bits more in the best language than as plain bytes.
+    Where no text has a lang to learn from, all texts with a letter stay.
     """
     names = docs.columns
+    trees = learn_languages(docs.select("doc_id", "text", "lang"))
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(*[c for c in names if c != "text"]).alias("others")
     plain = docs.select("doc_id", "text", others)
-    found = predict_languages(plain, learn_languages(docs.select("doc_id", "text", "lang")))
+    found = predict_languages(plain, trees)
     excess = (F.coalesce("bits", F.lit(0.0)) - 8) * F.octet_length("text")
     return found.where((F.col("lang_pred") != UNKNOWN) & (excess <= 32)).select(
         *["text" if c == "text" else f"others.`{c}`" for c in names])

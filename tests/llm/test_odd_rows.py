@@ -92,3 +92,9 @@ def test_one_row_of_each_class_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[0], *rows[3:]], key=repr)
+
+
+def test_texts_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(*row[:2], None, *row[3:]) for row in ROWS], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8, 8, 8, 9, 10]
