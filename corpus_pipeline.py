@@ -57,11 +57,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out whole documents as the mix of sources takes their words."""
-    taken = (taken_words(mix_sources(docs)).groupBy("doc_id")
+    """Repeat or leave out whole documents as the mix of sources takes their words.
+
+    Documents without doc_id or source take part like all others.
+    """
+    key = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": word_count(F.col("text"))}
+    taken = (taken_words(mix_sources(docs)).groupBy(*key)
              .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times"))
-             .where("_times > 0"))
-    return (docs.join(stored(taken, "corpus-taken"), "doc_id")
+             .where("_times > 0").select(*[F.col(c).alias(f"_{c}") for c in key], "_times"))
+    same = [value.eqNullSafe(F.col(f"_{c}")) for c, value in key.items()]
+    return (docs.join(stored(taken, "corpus-taken"), same)
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
 
 

@@ -98,3 +98,10 @@ def test_texts_without_any_known_language_stay(spark):
     docs = spark.createDataFrame([(*row[:2], None, *row[3:]) for row in ROWS], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [5, 6, 7, 8, 8, 8, 9, 10]
+
+
+def test_mix_keeps_documents_without_id(spark):
+    # A single source gives each of its documents once.
+    rows = [(None, "one two three", "en", None, 13), (None, "four five", "en", None, 9), (1, "six", "en", None, 3)]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, mixed.collect()), key=repr) == sorted(rows, key=repr)
