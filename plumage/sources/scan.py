@@ -37,19 +37,24 @@ def read_lines(spark: SparkSession, folder: str, glob: str | None = None,
     from 1 in file order and does not depend on how files are split into
     tasks: each line is keyed by its file block and its row id, which is
     consecutive within a block, and blocks get their offsets from a small
-    per-block table, written first so that its size is known.  ``files`` narrows
-    the scan to these paths.
+    per-block table.
+
+    The keyed lines are written once to the shared checkpoint folder, and both
+    the block table and the result come from that copy.  A second scan of the
+    files could cut them into other blocks, for instance because executors came
+    or went in between, and would not fit the first one's offsets.  ``files``
+    narrows the scan to these paths.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     # A path is read as a pattern, so the signs of patterns in it are escaped.
     paths = folder if files is None else [re.sub(r"([\\*?\[\]{}])", r"\\\1", f) for f in files]
-    scan = reader.text(paths).select(
+    scan = write_table(reader.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"))
+        F.col("value").alias("line")), run_folder(spark, "lines"))
     blocks = scan.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
                                                  F.count(F.lit(1)).alias("_lines"))
     before = (Window.partitionBy("_path").orderBy("_block")

@@ -108,6 +108,24 @@ def test_read_lines_ignores_file_splitting(spark, scratch):
     assert whole == want and split == want
 
 
+def test_read_lines_survives_new_splits_before_the_read(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    want = {("one.csv", i + 1, f"line {i}") for i in range(3000)}
+    with open(os.path.join(folder, "one.csv"), "w") as fh:
+        fh.write("".join(f"line {i}\n" for i in range(3000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for before, after in ((old, "2048"), ("2048", "5000"), ("2048", old)):
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+            lines = scan.read_lines(spark, folder)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", after)
+            rows = [tuple(r) for r in lines.collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        assert len(rows) == len(want) and set(rows) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_every_line_accounted_once(spark, folder):
     from tests.conftest import data_dir
