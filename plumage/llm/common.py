@@ -49,3 +49,17 @@ def running_total(df: DataFrame, group: str, bucket: str, order: list[str], amou
     return (df.withColumn("_inside", F.coalesce(F.sum(amount).over(inside.rowsBetween(*earlier)), zero))
             .join(bases, [group, bucket])
             .withColumn(name, F.col("_inside") + F.col("_base")).drop("_inside", "_base"))
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], times: str, hot: int = 2000) -> DataFrame:
+    """``rows`` joined with ``counted``, which has one row per key and in ``times`` the key's number of rows.
+
+    Keys that hold more than one in ``hot`` of all rows would each land in one
+    task.  There are fewer than ``hot`` of them, so they are broadcast; the
+    others meet their rows in a shuffle.  Both tables are read twice and should
+    be stored ones.  Null keys match nothing.
+    """
+    limit = rows.count() / hot
+    frequent = F.broadcast(counted.where(F.col(times) > limit))
+    return rows.join(frequent, keys).unionByName(
+        rows.join(frequent.select(*keys), keys, "left_anti").join(counted.where(F.col(times) <= limit), keys))

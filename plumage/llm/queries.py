@@ -14,6 +14,7 @@ from plumage.llm.mixing import mix_sources, taken_words
 from plumage.llm.neardup import near_duplicates
 from plumage.llm.packing import pack_documents
 from plumage.llm.quality import score_quality
+from plumage.llm.rules import judge_documents
 from plumage.llm.search import largest_products
 from plumage.llm.sharding import shard_corpus
 
@@ -86,3 +87,9 @@ def neighbour_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4,096 words, equal texts never in one sequence."""
     return pack_documents(_table(spark, folder, "documents"), word_count(F.col("text")), F.xxhash64("text"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and verdict; lines are compared within a source."""
+    return judge_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "shared_words")

@@ -12,9 +12,12 @@ from plumage.llm.lines import drop_repeated_lines
 from plumage.llm.mixing import mix_sources, taken_words
 from plumage.llm.neardup import near_duplicates
 from plumage.llm.packing import pack_documents
+from plumage.llm.periodicity import collapse_runs
 from plumage.llm.quality import score_quality
+from plumage.llm.rules import judge_documents
 from plumage.llm.search import largest_products
 from plumage.llm.sharding import shard_corpus
+from plumage.llm.threads import ordered_turns, prefix_trie
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Made-up documents: null, empty, blank, very long, repeated, tied and ordinary ones.
@@ -44,6 +47,8 @@ OPERATORS = {
     "lines": lambda docs: drop_repeated_lines(docs).select("doc_id", "text", "source"),
     "quality": lambda docs: score_quality(docs, with_labels(docs.dropDuplicates(["doc_id"]))),
     "fingerprints": compare_neighbours,
+    "periodic runs": collapse_runs,
+    "rules": judge_documents,
     "packing": lambda docs: pack_documents(docs, word_count(F.col("text")), F.xxhash64("text")),
 }
 
@@ -66,6 +71,19 @@ def test_empty_table(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_trie_of_odd_conversations(spark):
+    """Made-up turns: null and repeated numbers, null role and text, and a row without a conversation."""
+    rows = [(1, None, None, None), (1, 2, "user", "a"), (1, 2, "user", "a"), (2, 1, "", ""), (None, 1, "user", "x"), (-3, 0, "user", "")]
+    said = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    wide = said.withColumns({c: F.lit("x") for c in ("turns", "depth", "a", "b", "span", "n_convs")})
+    for turns in (said, wide):
+        nodes = {(r.depth, r.conv_id): r for r in prefix_trie(ordered_turns(turns)).collect()}
+        assert set(nodes) == {(0, -3), (1, -3), (1, 1), (2, 1), (3, 1)}
+        assert (nodes[0, -3].n_convs, nodes[0, -3].n_children, nodes[0, -3].n_leaves) == (3, 2, 2)
+        assert nodes[1, 1].n_convs == 2 and nodes[2, 1].parent_conv_id == 1
+    assert prefix_trie(ordered_turns(said.limit(0))).count() == 0
+
+
 def test_search_odd_vectors(spark):
     rows = [(1, [1, 2]), (2, None), (3, []), (4, [None, 1]), (5, [3, 1]), (6, [3, 1]), (7, [1, 2, 3])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns({c: F.lit(0) for c in ("n", "block")})
