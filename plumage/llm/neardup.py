@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.common import stored
+from plumage.llm.common import join_counted, stored
 from plumage.llm.components import components
 from plumage.llm.dartminhash import dart_signatures
 from plumage.llm.words import STEP, U64, mix, shingles, text_groups, word_hashes
+from plumage.session import run_folder, temporary_tables, write_table
 
 #: 24 bands of 4 coordinates miss a pair of similarity 0.8 about three times in a million.
 BANDS, ROWS = 24, 4
+#: Texts compared by their rare runs are told apart by size in steps of this factor.
+SIZE_STEP = 1.03
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
@@ -82,17 +86,53 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 
 
 def left_to_compare(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """(key, id, class, main, others): what is left of the buckets that still hold several classes.
+    """The rows (key, id, ...) of groups that still hold several classes, each with its ``class`` and the group's largest, ``main``."""
+    held = (members.join(classes, members["id"] == classes["node"], "left")
+            .withColumn("class", F.coalesce("component", "id")).drop("node", "component"))
+    sizes = (held.groupBy("key", "class").agg(F.count("*").alias("rows")).groupBy("key")
+             .agg(F.max(F.struct("rows", "class")).alias("main"), F.sum("rows").alias("rows")))
+    return held.join(sizes.where("rows > main.rows").select("key", F.col("main.class").alias("main")), "key")
+
+
+def exploded_runs(sets: DataFrame) -> DataFrame:
+    """(id, size, run): one row for each run of a set, with the set's size."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, runs in zip(batch["id"].to_pylist(), batch["runs"], strict=True):
+                runs = np.frombuffer(runs.as_buffer(), np.uint32).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (np.full_like(runs, key), np.full_like(runs, len(runs)), runs)],
+                    ["id", "size", "run"])
+    return sets.mapInArrow(rows, "id long, size long, run long")
+
 
-    ``main`` is the bucket's largest class, ``others`` its number of texts outside that.
+def rare_run_keys(sets: DataFrame, similarity: float) -> DataFrame:
+    """(key, id, smaller): any two similar sets share a key, the smaller one with ``smaller`` set, the other without.
+
+    Sets of m and n runs and similarity s have s / (1 + s) * (m + n) runs in
+    common, so in an order that all sets follow they share a run from which on
+    both hold at least that many.  The order starts with the rarest runs:
+    texts with only a common passage, or too many runs of their own, share no
+    key.  A larger set must offer more runs to smaller partners, so keys also
+    tell the size of the smaller set, in steps of ``SIZE_STEP``.
     """
-    held = (members.join(classes, members["id"] == classes["node"], "left")
-            .select("key", "id", F.coalesce("component", "id").alias("class")))
-    sizes = (held.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
-             .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("size")))
-    return (held.join(sizes.where("size > main.size"), "key")
-            .select("key", "id", "class", F.col("main.class").alias("main"),
-                    (F.col("size") - F.col("main.size")).alias("others")))
+    runs = stored(exploded_runs(sets), "neardup-runs")
+    shared = stored(runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), "neardup-shared-runs")
+    step = lambda size: F.floor(F.log(size) / log(SIZE_STEP))
+    common = lambda partner: similarity / (1 + similarity) * (F.col("size") + partner) - 1e-6
+    # Runs that no other set holds come first in the order and need no key.
+    places = (join_counted(runs, shared, ["run"], "times").groupBy("id", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("times", "run"))).alias("runs"))
+              .select("id", "size", F.size("runs").alias("known"), F.posexplode("runs").alias("place", "at"))
+              .select("id", "size", "at.run", (F.col("known") - F.col("place")).alias("rest")))
+    as_smaller = places.where(F.col("rest") >= common(F.col("size"))).select(
+        F.xxhash64("run", step(F.col("size"))).alias("key"), "id", F.lit(True).alias("smaller"))
+    least = similarity * F.col("size")
+    as_larger = (places.where(F.col("rest") >= common(least))
+                 .withColumn("step", F.explode(F.sequence(step(least * (1 - 1e-9)), step(F.col("size")))))
+                 .where(F.col("rest") >= common(F.greatest(least, F.pow(F.lit(SIZE_STEP), "step"))))
+                 .select(F.xxhash64("run", "step").alias("key"), "id", F.lit(False).alias("smaller")))
+    return as_smaller.unionByName(as_larger)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
@@ -104,49 +144,51 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
     doc_id with exactly this text.
 
     Equal texts are first folded into one.  Texts that share a band are in one
-    bucket, and all of them are compared with its first text, which then leaves
-    it.  A bucket whose texts are now in one class is done, so large groups of
-    copies cost a few comparisons per text.  In the others, texts outside the
-    largest class are compared with those of other classes, four times as many
-    in each turn, until every two texts of a bucket are in one class or compared.
+    bucket, and all are compared with the text of the bucket that shares most
+    bands with others, so large groups of copies cost a few comparisons per
+    text.  Texts of buckets that still hold several classes are compared where
+    they share one of their rarest runs, which any two linked texts do.
 
     Texts without a word are linked only to equal ones.  Each null text is a
     class of its own.  Rows without doc_id get null for both.  An empty table gives no rows.
     """
-    known = docs.where("doc_id is not null")
+    folder = run_folder(docs.sparkSession, "neardup-classes")
     text_key = [F.xxhash64("text").alias("hash"), F.hash("text").alias("check")]
+    with temporary_tables(docs.sparkSession):
+        by_text = write_table(text_classes(docs.where("doc_id is not null"), text_key, similarity, width), folder)
+    return (docs.select("doc_id", *text_key).join(by_text, ["hash", "check"], "left")
+            .select("doc_id", *[F.when(F.col("doc_id").isNotNull(), F.coalesce(c, "doc_id")).alias(c)
+                                for c in ("text_id", "class_id")]))
+
+
+def text_classes(known: DataFrame, text_key: list[Column], similarity: float, width: int) -> DataFrame:
+    """(hash, check, text_id, class_id) for every distinct text."""
     signed = stored(text_bands(known.where("text is not null").select("doc_id", *text_key, "text"), width),
                     "neardup-signatures")
     texts = stored(signed.groupBy("hash", "check").agg(F.min(F.struct("doc_id", "bands")).alias("t"))
                    .select("hash", "check", F.col("t.doc_id").alias("id"), "t.bands"), "neardup-texts")
     rows = texts.select("id", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(rows.join(shared.select("key", "first"), "key"), "neardup-buckets")
-    wanted = members.select("id").distinct()
-    sets = stored(shingle_sets(known.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
+    buckets = stored(rows.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "neardup-buckets")
+    members = stored(rows.join(buckets, "key"), "neardup-members")
+    central = members.groupBy("id").agg(F.sum("times").alias("near"))
+    centres = (members.join(central, "id").groupBy("key")
+               .agg(F.max(F.struct("near", (-F.col("id")).alias("order"))).alias("most"))
+               .select("key", (-F.col("most.order")).alias("centre")))
+    sets = stored(shingle_sets(known.select(F.col("doc_id").alias("id"), "text").join(central.select("id"), "id", "left_semi")
                                .dropDuplicates(["id"]), width), "neardup-sets")
 
-    members = members.where("id > first")
-    pairs = members.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    classes = components(stored(similar_pairs(pairs, sets, similarity), "neardup-links"))
-    centres = 4
-    while True:
-        left = stored(left_to_compare(members, classes), "neardup-left")
-        if left.isEmpty():
-            break
-        # An even draw of ``centres`` texts from each bucket's others; all of them, where there are no more.
-        draw = F.pmod(F.xxhash64("id", F.lit(centres)), F.col("others")) < centres
-        chosen = left.withColumn("chosen", (F.col("class") != F.col("main")) & draw)
-        centre = chosen.where("chosen").select("key", F.col("id").alias("centre"), F.col("class").alias("own"))
-        pairs = (left.join(centre, "key").where("class <> own")
-                 .select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct())
-        found = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
-        if not found.isEmpty():
-            known_links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            classes = components(found.unionByName(known_links))
-        members, centres = chosen.where("not chosen").select("key", "id"), 4 * centres
-    by_text = texts.join(classes, F.col("id") == F.col("node"), "left").select(
+    pair = [F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")]
+    pairs = members.join(centres, "key").where("id <> centre").select(*pair).distinct()
+    links = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
+    classes = components(links)
+    left = stored(left_to_compare(members.select("key", "id"), classes).select("id").distinct(), "neardup-left")
+    keys = stored(rare_run_keys(sets.join(left, "id", "left_semi"), similarity), "neardup-keys")
+    groups = stored(left_to_compare(keys, classes), "neardup-groups")
+    others = groups.where("class <> main").select("key", F.col("id").alias("centre"), F.col("class").alias("own"),
+                                                  (~F.col("smaller")).alias("smaller"))
+    pairs = groups.join(others, ["key", "smaller"]).where("class <> own").select(*pair).distinct()
+    more = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
+    if not more.isEmpty():
+        classes = components(links.unionByName(more))
+    return texts.join(classes, F.col("id") == F.col("node"), "left").select(
         "hash", "check", F.col("id").alias("text_id"), F.coalesce("component", "id").alias("class_id"))
-    return (docs.select("doc_id", *text_key).join(by_text, ["hash", "check"], "left")
-            .select("doc_id", *[F.when(F.col("doc_id").isNotNull(), F.coalesce(c, "doc_id")).alias(c)
-                                for c in ("text_id", "class_id")]))
