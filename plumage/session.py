@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders handed out by ``run_folder`` inside the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -24,7 +30,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/plumage/{name}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/plumage/{name}/{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the fresh run folders that jobs were given inside it.
+
+    What is needed later must be written to a folder taken before the block.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            files, own = file_system(spark, folder)
+            files.delete(own, True)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
