@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from plumage.llm.common import stored, word_count
 from plumage.llm.language import UNKNOWN, learn_languages, predict_languages
 from plumage.llm.lines import drop_repeated_lines
-from plumage.llm.mixing import mix_sources, taken_words
+from plumage.llm.mixing import mix_order, mix_sources, taken_words
 from plumage.llm.neardup import near_duplicates
 from plumage.llm.packing import pack_documents
+from plumage.session import run_folder, temporary_tables, write_table
+
+#: A table of so many sources takes a few megabytes, and is broadcast.
+MOST_SOURCES = 20_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,14 +63,23 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents as the mix of sources takes their words.
 
-    Documents without doc_id or source take part like all others.
+    Documents without doc_id or source take part like all others.  A source is
+    taken in one fixed order, so all its documents up to a certain one are
+    repeated once more than the rest.  That one is looked up by source, and the
+    texts stay where they are.
     """
-    key = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": word_count(F.col("text"))}
-    taken = (taken_words(mix_sources(docs)).groupBy(*key)
-             .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times"))
-             .where("_times > 0").select(*[F.col(c).alias(f"_{c}") for c in key], "_times"))
-    same = [value.eqNullSafe(F.col(f"_{c}")) for c, value in key.items()]
-    return (docs.join(stored(taken, "corpus-taken"), same)
+    sized = docs.withColumn("_size", word_count(F.col("text")))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    cuts = (taken_words(mix_sources(docs)).where("size > 0")
+            .withColumns({"_times": times, "_order": mix_order(F.col("doc_id"), F.col("size"))})
+            .groupBy(F.col("source").alias("_source"), "_times").agg(F.max("_order").alias("_last"))
+            .groupBy("_source").agg(F.array_sort(F.collect_list(F.struct("_last", "_times"))).alias("_cuts")))
+    cuts = stored(cuts, "corpus-cuts")
+    if cuts.count() <= MOST_SOURCES:
+        cuts = F.broadcast(cuts)
+    own = F.filter("_cuts", lambda cut: cut["_last"] >= mix_order(F.col("doc_id"), F.col("_size")))[0]["_times"]
+    return (sized.where("_size > 0").join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_times", own).where("_times > 0")
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns))
 
 
@@ -88,5 +101,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder of tables."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
+        target = run_folder(spark, f"corpus-{name.replace(' ', '-')}")
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, folder), target)
     return STAGES[-1][1](spark, docs, folder)

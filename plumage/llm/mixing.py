@@ -75,6 +75,13 @@ def schedule(sources: DataFrame, slots: int) -> DataFrame:
             .select("kind", "block", "slot"))
 
 
+def mix_order(doc_id: Column, size: Column, seed: int = 0) -> Column:
+    """What ``mix_sources`` sorts the documents of a source by; documents that agree in it are taken alike."""
+    mixed = F.xxhash64(doc_id, size, F.lit(seed))
+    return F.struct(hash_bucket(mixed).alias("bucket"), mixed.alias("mixed"), doc_id.isNotNull().alias("known"),
+                    doc_id.alias("id"), size.alias("words"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: int = 3,
                 block_words: int = 1024, least_slots: int = 1 << 17, seed: int = 0) -> DataFrame:
     """The mix as pieces of documents: at least one row for each row of ``docs``.

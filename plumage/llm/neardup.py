@@ -107,14 +107,15 @@ def exploded_runs(sets: DataFrame) -> DataFrame:
 
 
 def rare_run_keys(sets: DataFrame, similarity: float) -> DataFrame:
-    """(key, id, smaller): any two similar sets share a key, the smaller one with ``smaller`` set, the other without.
+    """(key, id, size, rest, smaller): any two similar sets share a key, one of them with ``smaller`` set, the other without.
 
     Sets of m and n runs and similarity s have s / (1 + s) * (m + n) runs in
     common, so in an order that all sets follow they share a run from which on
     both hold at least that many.  The order starts with the rarest runs:
     texts with only a common passage, or too many runs of their own, share no
     key.  A larger set must offer more runs to smaller partners, so keys also
-    tell the size of the smaller set, in steps of ``SIZE_STEP``.
+    tell the size of the smaller set, in steps of ``SIZE_STEP``.  ``rest`` is the
+    number of runs from the shared one on that other sets hold too.
     """
     runs = stored(exploded_runs(sets), "neardup-runs")
     shared = stored(runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), "neardup-shared-runs")
@@ -126,12 +127,12 @@ def rare_run_keys(sets: DataFrame, similarity: float) -> DataFrame:
               .select("id", "size", F.size("runs").alias("known"), F.posexplode("runs").alias("place", "at"))
               .select("id", "size", "at.run", (F.col("known") - F.col("place")).alias("rest")))
     as_smaller = places.where(F.col("rest") >= common(F.col("size"))).select(
-        F.xxhash64("run", step(F.col("size"))).alias("key"), "id", F.lit(True).alias("smaller"))
+        F.xxhash64("run", step(F.col("size"))).alias("key"), "id", "size", "rest", F.lit(True).alias("smaller"))
     least = similarity * F.col("size")
     as_larger = (places.where(F.col("rest") >= common(least))
                  .withColumn("step", F.explode(F.sequence(step(least * (1 - 1e-9)), step(F.col("size")))))
                  .where(F.col("rest") >= common(F.greatest(least, F.pow(F.lit(SIZE_STEP), "step"))))
-                 .select(F.xxhash64("run", "step").alias("key"), "id", F.lit(False).alias("smaller")))
+                 .select(F.xxhash64("run", "step").alias("key"), "id", "size", "rest", F.lit(False).alias("smaller")))
     return as_smaller.unionByName(as_larger)
 
 
@@ -184,9 +185,11 @@ def text_classes(known: DataFrame, text_key: list[Column], similarity: float, wi
     left = stored(left_to_compare(members.select("key", "id"), classes).select("id").distinct(), "neardup-left")
     keys = stored(rare_run_keys(sets.join(left, "id", "left_semi"), similarity), "neardup-keys")
     groups = stored(left_to_compare(keys, classes), "neardup-groups")
-    others = groups.where("class <> main").select("key", F.col("id").alias("centre"), F.col("class").alias("own"),
-                                                  (~F.col("smaller")).alias("smaller"))
-    pairs = groups.join(others, ["key", "smaller"]).where("class <> own").select(*pair).distinct()
+    others = groups.where("class <> main").select(
+        "key", F.col("id").alias("centre"), F.col("class").alias("own"), (~F.col("smaller")).alias("smaller"),
+        F.col("size").alias("own_size"), F.col("rest").alias("own_rest"))
+    enough = F.least("rest", "own_rest") >= similarity / (1 + similarity) * (F.col("size") + F.col("own_size")) - 1e-6
+    pairs = groups.join(others, ["key", "smaller"]).where((F.col("class") != F.col("own")) & enough).select(*pair).distinct()
     more = stored(similar_pairs(pairs, sets, similarity), "neardup-links")
     if not more.isEmpty():
         classes = components(links.unionByName(more))
