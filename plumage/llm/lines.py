@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.llm.common import stored
+from plumage.llm.common import join_counted, stored
+from plumage.session import run_folder, temporary_tables, write_table
 
 BLANKS = " \t\r\f\x0b"
 #: What parts the sentences of a line: one space (most are ruled out by the letter before them), ...
@@ -24,7 +25,7 @@ def text_units(text: Column) -> Column:
         parts(line), lambda part: F.struct(i.alias("line"), part.alias("part")))))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_bytes: int = 40) -> DataFrame:
     """``docs`` with every later occurrence of a passage of three units cut from its text.
 
     Units are sentences; a line break ends one too.  Each three consecutive
@@ -32,7 +33,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Where a window occurs more than once, all occurrences but the first (by
     doc_id, then position) are covered, and covered units are removed.  A line
     goes when nothing of it is left.  The first occurrence of every distinct
-    unit stays, so no wording is lost.  All columns stay; removed_lines, the
+    unit stays, so no wording is lost.  Windows of fewer than ``least_bytes``
+    bytes, such as closing braces or the numbers of a list, mean nothing alone
+    and are no passage.  All columns stay; removed_lines, the
     number of units removed, is added, and takes the place of an input column
     of that name.
 
@@ -46,20 +49,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     window = lambda i: F.struct(i.alias("at"), *[
         h(*[F.col("parts")[i + k] for k in range(3)]).alias(n) for h, n in ((F.xxhash64, "hash"), (F.hash, "check"))])
     parts = F.transform(solid(text_units(F.col("text"))), lambda x: F.btrim(x["part"], F.lit(BLANKS)))
-    windows = stored(
-        docs.select(*key, parts.alias("parts"))
-        .select("doc_id", "text_hash", F.explode(F.when(F.size("parts") > 2, F.transform(
-            F.sequence(F.lit(0), F.size("parts") - 3), window))).alias("w"))
-        .select("doc_id", "text_hash", "w.*"), "lines-windows")
+    size = lambda i: sum((F.octet_length(F.col("parts")[i + k]) for k in range(3)), F.lit(0))
+    starts = F.filter(F.sequence(F.lit(0), F.size("parts") - 3), lambda i: size(i) >= least_bytes)
     place = F.struct("doc_id", "text_hash", "at")
-    repeated = (windows.groupBy("hash", "check").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-                .where("times > 1").drop("times"))
-    covered = (windows.join(repeated, ["hash", "check"]).where(~place.eqNullSafe(F.col("first")))
-               .groupBy("doc_id", "text_hash")
-               .agg(F.collect_list("at").alias("starts"))
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                       F.array_sort(F.array_distinct(F.flatten(F.transform(
-                           "starts", lambda at: F.array(at, at + 1, at + 2))))).alias("covered")))
+    covered_folder = run_folder(docs.sparkSession, "lines-covered")
+    with temporary_tables(docs.sparkSession):
+        windows = stored(
+            docs.select(*key, parts.alias("parts"))
+            .select("doc_id", "text_hash", F.explode(F.when(F.size("parts") > 2, F.transform(starts, window))).alias("w"))
+            .select("doc_id", "text_hash", "w.*"), "lines-windows")
+        repeated = stored(windows.groupBy("hash", "check").agg(F.count("*").alias("times"), F.min(place).alias("first"))
+                          .where("times > 1"), "lines-repeated")
+        covered = write_table(
+            join_counted(windows, repeated, ["hash", "check"], "times").where(~place.eqNullSafe(F.col("first")))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.collect_list("at").alias("starts"))
+            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                    F.array_sort(F.array_distinct(F.flatten(F.transform(
+                        "starts", lambda at: F.array(at, at + 1, at + 2))))).alias("covered")), covered_folder)
     # What stays lies between two covered units; -1 and the number of units close the ends.
     units = F.transform(text_units(F.col("text")), lambda x, i: x.withField("at", i))
     places = F.concat(F.transform(solid(F.col("_units")), lambda x: x["at"]), F.array(F.size("_units")))

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from plumage.llm.common import stored
 
 
+#: Bins filled to a smaller share are packed again without the limit on sources.
+FULL = 0.95
+
+
 class Rooms:
     """Bins in the order of their free room; a bitmap of the rooms in use finds successors."""
 
@@ -112,7 +116,13 @@ def pack_batch(docs: pa.Table, length: int, per_source: int, batch: int) -> dict
     rows = np.repeat(np.arange(len(sizes)), whole)
     piece = np.arange(len(rows)) - np.repeat(np.cumsum(whole) - whole, whole)
     rest = np.flatnonzero(sizes % length)
-    bins, starts = best_fit(sizes[rest] % length, code("source")[rest], clusters[rest], length, per_source)
+    pieces = sizes[rest] % length, code("source")[rest], clusters[rest]
+    bins, starts = best_fit(*pieces, length, per_source)
+    # Where a source has more pieces than the others can mix with, bins stay part-filled.  Their
+    # pieces are packed again without the limit on sources.
+    poor = (np.bincount(bins, pieces[0]) < FULL * length)[bins]
+    again, starts[poor] = best_fit(*(x[poor] for x in pieces), length, len(rest) + 1)
+    bins[poor] = again + len(rest)
     return {"row": np.concatenate([rows, rest]), "piece": np.concatenate([piece, whole[rest]]),
             "words": np.concatenate([np.full(len(rows), length), sizes[rest] % length]),
             "bin": np.concatenate([np.arange(len(rows)), bins + len(rows)]) + (batch << 32),
@@ -129,6 +139,8 @@ def pack_documents(docs: DataFrame, size: Column, cluster: Column, length: int =
     pieces of a document cover it without gap or overlap.  A bin holds at most
     ``length`` words, ``per_source`` pieces of a source and one of a cluster;
     only the whole sequences of one long document follow each other freely.
+    Pieces that would leave their bins less than ``FULL`` that way share bins
+    regardless of their source.
 
     Documents are dealt by hash into batches of about ``batch_rows``, packed
     apart from each other; a batch leaves a few bins part-filled.  Documents

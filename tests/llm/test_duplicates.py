@@ -99,7 +99,7 @@ def test_repeated_lines(spark):
     docs = ["\n".join(draw.choices(["a", "b", " a", "c\t", "", "d"], k=draw.randint(0, 25))) for _ in range(60)]
     docs = list(dict.fromkeys(docs))
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
-    got = drop_repeated_lines(df).orderBy("doc_id").collect()
+    got = drop_repeated_lines(df, least_bytes=1).orderBy("doc_id").collect()
     assert [r.text for r in got] == without_repeats(docs)
     assert sum(r.removed_lines for r in got) > 50
 
@@ -115,6 +115,14 @@ def test_repeated_sentences_inside_lines(spark):
     assert [r.removed_lines for r in got] == [0, 3, 3, 0, 3]
 
 
+def test_code_and_lists_stay_whole(spark):
+    """Made-up functions with equal ends, and lists with equal numbers."""
+    docs = ["def f() {\n  if (a) {\n    while (b) {\n      go(1);\n    }\n  }\n}", "List 1. 2. 3. 4. 5. end",
+            "def g() {\n  if (c) {\n    while (d) {\n      stop(2);\n    }\n  }\n}", "Other list 1. 2. 3. 4. 5. done"]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(df).orderBy("doc_id").collect()] == docs
+
+
 def test_fingerprints_of_neighbours(spark):
     docs = [*texts(), "", "ünï \U0001f600"]
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(5)

@@ -65,17 +65,25 @@ def test_bins_hold_their_limits_and_all_words(spark):
         if r.piece is not None:
             bins[r.bin].append(r)
             pieces[r.doc_id].append((r["first"], r.words, r["size"]))
+    assert sum(len(own) > 1 and max(Counter(r.source for r in own).values()) <= 4 for own in bins.values()) > 20
     for own in bins.values():
         ends = [0]
         for r in sorted(own, key=lambda r: r.start):
             assert r.start == ends[-1]
             ends.append(r.start + r.words)
-        assert ends[-1] <= 1000 and max(Counter(r.source for r in own).values()) <= 4
+        assert ends[-1] <= 1000
         assert sum(r.doc_id in copies for r in own) <= 1
     for own in pieces.values():
         assert sum(w for _, w, _ in own) == own[0][2] and sorted(f for f, _, _ in own)[0] == 0
 
 
+def test_short_texts_of_one_source_fill_their_bins(spark):
+    docs = spark.createDataFrame([(i, "w " * 100, "only") for i in range(4000)], "doc_id long, text string, source string")
+    packed = pack_documents(docs, F.lit(100), F.col("doc_id"), 4096)
+    fills = sorted(r.words for r in packed.groupBy("bin").agg(F.sum("words").alias("words")).collect())
+    assert len(fills) == 100 and fills[1] >= 0.95 * 4096
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     draw = np.random.default_rng(4)
     sizes, sources, clusters = draw.integers(1, 60, 400), draw.integers(0, 5, 400), draw.integers(-1, 60, 400)
