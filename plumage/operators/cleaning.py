@@ -22,6 +22,10 @@ from plumage.schema import (
 )
 
 
+#: Columns that a record must have before any conversion.
+REQUIRED_TEXTS = (LABEL, "text", "description", "created", "tweet_created")
+
+
 def project_columns(df: DataFrame, key: str = KEY,
                     columns: Sequence[str] = USED_COLUMNS) -> DataFrame:
     """The record key and the columns the job uses, values unchanged."""
@@ -87,17 +91,26 @@ def clean_profiles(df: DataFrame, classes: Sequence[str] | None = CLASSES,
     dates, and drops rows with a missing label, text, description, date or
     count.  ``passthrough`` names extra columns carried to the output.
     """
-    raw_required = (LABEL, "text", "description", "created", "tweet_created")
     out = df.select(KEY, *USED_COLUMNS, *passthrough)
     if classes is not None:
         out = keep_labels(out, classes=classes)
-    out = drop_incomplete(out, raw_required)
+    out = drop_incomplete(out, REQUIRED_TEXTS)
     out = cast_numeric(out)
     out = drop_incomplete(out, NUMERIC_COLUMNS)
     out = out.withColumns(derived_columns(compat, century_start))
     return out.select(*CLEAN_COLUMNS, *passthrough)
 
 
+def loss_reason(classes: Sequence[str] = CLASSES) -> Column:
+    """Why ``clean_profiles`` drops a raw record: ``bad_label``, or ``incomplete`` with the missing columns; null if it stays."""
+    number = lambda c: F.nanvl(to_double(c), F.lit(None).cast("double"))
+    missing = [F.when((number(c) if c in NUMERIC_COLUMNS else F.col(c)).isNull(), F.lit(c))
+               for c in (*REQUIRED_TEXTS[1:], *NUMERIC_COLUMNS)]
+    names = F.concat_ws(", ", *missing)
+    return (F.when(~F.coalesce(F.col(LABEL).isin(*classes), F.lit(False)), F.lit("bad_label"))
+            .when(names != "", F.concat(F.lit("incomplete: "), names)))
+
+
 def clean_without_labels(df: DataFrame, compat: bool = False) -> DataFrame:
     """Every record through the cleaning rules, no allow-list, incomplete rows dropped."""
     out = cast_numeric(df.select(KEY, *USED_COLUMNS))
@@ -117,6 +130,6 @@ def preview(df: DataFrame, n: int = 10, order: Sequence[str] = (KEY,)) -> DataFr
 
 __all__ = [
     "CALENDAR_COLUMNS", "cast_numeric", "clean_profiles", "clean_without_labels",
-    "derive_columns", "derived_columns", "drop_incomplete", "fold_copies", "keep_labels", "not_missing",
+    "derive_columns", "derived_columns", "drop_incomplete", "fold_copies", "keep_labels", "loss_reason", "not_missing",
     "preview", "project_columns",
 ]

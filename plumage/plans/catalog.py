@@ -22,7 +22,7 @@ from plumage.operators import models as md
 from plumage.operators import text as tx
 from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array, fit_features
 from plumage.operators.split import hash_split, random_split, test_rows, train_rows
-from plumage.plans import jobs
+from plumage.plans import jobs, selection
 from plumage.schema import CALENDAR_COLUMNS, KEY, NUMERIC_COLUMNS
 from plumage.session import run_folder, spread, write_table
 from plumage.sources import csv as csvs
@@ -31,7 +31,7 @@ from plumage.sources.scan import field_count as field_count_column
 from plumage.sources.sinks import write_records
 from plumage.streaming import arrivals as sa
 from plumage.streaming import metrics as sm
-from plumage.streaming.common import read_latest
+from plumage.streaming.common import read_latest, read_newest_rows
 
 # Class names of the stored predictions, in index order.
 PREDICTION_LABELS = ("female", "male", "brand")
@@ -455,6 +455,26 @@ def class_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.class_terms(counted, {s: tx.TextColumns(s).words for s in ("text", "description")})
 
 
+def lookalike_handles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts whose handle is one character away from a busier one's."""
+    return accounts.lookalike_handles(profile_records(spark, sf_dir))
+
+
+def profile_at_post_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every post with what the arrivals had shown of its account by then."""
+    return accounts.profile_at_post_time(profile_records(spark, sf_dir), table(spark, sf_dir, "profile_arrivals"))
+
+
+def tune_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settings of tree and forest compared by cross-validation, the best one measured on held-out rows."""
+    return selection.tune_models(cleaned(spark, sf_dir), run_folder(spark, "tune_models"))
+
+
+def suspect_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled records whose class is probably another one."""
+    return selection.suspect_labels(cleaned(spark, sf_dir), run_folder(spark, "suspect_labels"))
+
+
 # Export lines ----------------------------------------------------------
 
 def export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -555,7 +575,15 @@ def stream_current_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     schema = table(spark, sf_dir, "profile_arrivals").schema
     out, ckpt = _stream_paths(spark, "stream_current_profiles")
     sa.current_profiles_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
-    return read_latest(spark, out)
+    return sa.read_current_profiles(spark, out)
+
+
+def stream_profile_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every delivery that added, changed or removed a cleaned profile, kept as a stream."""
+    schema = table(spark, sf_dir, "profile_arrivals").schema
+    out, ckpt = _stream_paths(spark, "stream_profile_changes")
+    sa.profile_changes_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
+    return read_newest_rows(spark, out, KEY)
 
 
 def stream_confusion_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

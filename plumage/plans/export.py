@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.functions.values import whole_integer
-from plumage.operators.cleaning import clean_profiles
+from plumage.operators.cleaning import clean_profiles, loss_reason
 from plumage.plans import jobs
-from plumage.schema import KEY
+from plumage.schema import KEY, RECORD_WIDTH
 from plumage.session import write_table
 from plumage.sources import csv as csvs
 from plumage.sources.repair import repair_records, repair_records_compat
@@ -39,6 +39,31 @@ def repair_and_clean_export(spark: SparkSession, folder: str, work_dir: str) ->
     return write_table(clean_parsed(parse_export(spark, folder)), f"{work_dir}/clean")
 
 
+def audit_export(lines: DataFrame, work_dir: str) -> DataFrame:
+    """What became of every record of every export file: one row per file of ``(file, line_no, line)``.
+
+    ``lines`` are physical lines, ``records`` those that the repair makes of
+    them, of which ``joined`` take several lines; ``too_short`` and
+    ``too_long`` have fewer or more fields than the header's width.  Each
+    record has one outcome: ``bad_label``, ``incomplete`` or ``cleaned``.  Lost
+    records are written to ``work_dir/lost`` with their place, reason and text.
+    """
+    records = repair_records(lines, with_header=True, with_lines=True).withColumn("fields", csvs.count_fields("record"))
+    parsed = csvs.parse_records(records, keep=("file", "first_line", "lines", "fields", "record"))
+    reason = loss_reason()
+    judged = write_table(parsed.select("file", "first_line", "lines", "fields", reason.alias("reason"),
+                                       F.when(reason.isNotNull(), F.col("record")).alias("record")), f"{work_dir}/records")
+    write_table(judged.where("reason is not null").select("file", "first_line", "reason", "record"), f"{work_dir}/lost")
+    counts = {
+        "records": F.lit(True), "joined": F.col("lines") > 1,
+        "too_short": F.col("fields") < RECORD_WIDTH, "too_long": F.col("fields") > RECORD_WIDTH,
+        "bad_label": F.coalesce(F.col("reason") == "bad_label", F.lit(False)),
+        "incomplete": F.coalesce(F.col("reason") != "bad_label", F.lit(False)), "cleaned": F.col("reason").isNull()}
+    found = judged.groupBy("file").agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+    files = lines.groupBy("file").agg(F.count("*").alias("lines"))
+    return files.join(found, "file", "left").na.fill(0, list(counts))
+
+
 def shared_header(lines: DataFrame) -> list[str]:
     """The one header all files share (checked), as column names."""
     headers = csvs.header_names(lines)

@@ -54,7 +54,12 @@ def prepare_model_input(clean: DataFrame, work_dir: str, spec: FeatureSpec = Fea
     The label dictionary is fitted on all rows; the category dictionary and
     the IDF weights on the training rows, or on all rows when ``fit_on_all``.
     """
-    rows = split_rows(clean, work_dir)
+    return featurise(split_rows(clean, work_dir), work_dir, spec, fit_on_all, keep)
+
+
+def featurise(rows: DataFrame, work_dir: str, spec: FeatureSpec = FeatureSpec(),
+              fit_on_all: bool = False, keep: Sequence[str] = ()) -> ModelInput:
+    """``prepare_model_input`` for rows that have their ``split`` already."""
     # Tokenise every row once; the IDF fits and the model input share the counts.
     needed = [KEY, "split", spec.label, spec.category, *spec.leading, *spec.trailing, *keep]
     counts = (term_counts(rows, spec.texts, spec.num_features)

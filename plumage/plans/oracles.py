@@ -419,7 +419,34 @@ SELECT model, split, label, CAST(least(floor(10 * p), 9) AS INT) AS bin, count(*
        avg(p) AS mean_probability, avg(CAST(truth = label AS INT)) AS observed_share
 FROM each GROUP BY ALL"""
 
+LOOKALIKE_HANDLES_SQL = """
+WITH h AS (SELECT handle, count(DISTINCT unit_id) AS n FROM profile_records WHERE handle IS NOT NULL GROUP BY handle)
+SELECT a.handle, b.handle AS lookalike, a.n AS records, b.n AS lookalike_records
+FROM h a JOIN h b ON a.handle <> b.handle AND (a.n > b.n OR a.n = b.n AND a.handle < b.handle)
+WHERE abs(length(a.handle) - length(b.handle)) <= 1 AND (
+  EXISTS (SELECT 1 FROM range(1, length(a.handle) + 1) r(i) WHERE
+            left(a.handle, i::INT - 1) = left(b.handle, i::INT - 1) AND (
+              length(a.handle) = length(b.handle) AND substr(a.handle, i + 1) = substr(b.handle, i + 1)
+              OR length(a.handle) > length(b.handle) AND substr(a.handle, i + 1) = substr(b.handle, i)))
+  OR EXISTS (SELECT 1 FROM range(1, length(b.handle) + 1) r(i) WHERE length(b.handle) > length(a.handle)
+            AND left(a.handle, i::INT - 1) = left(b.handle, i::INT - 1) AND substr(b.handle, i + 1) = substr(a.handle, i)))"""
+
+PROFILE_AT_POST_TIME_SQL = f"""
+WITH {_DATE_TEXTS},{_STRICT},
+posts AS (SELECT DISTINCT unit_id, handle, ts AS posted_at FROM profile_records
+          JOIN parsed ON tweet_created IS NOT DISTINCT FROM raw),
+known AS (SELECT handle, arrived_at::TIMESTAMP AS known_at, max(unit_id) AS known_unit_id FROM profile_arrivals
+          WHERE handle IS NOT NULL GROUP BY ALL),
+states AS (SELECT DISTINCT k.*, a.description, a.user_timezone, {_double('a.fav_number')} AS fav_number,
+                  {_double('a.tweet_count')} AS tweet_count
+           FROM known k JOIN profile_arrivals a
+             ON a.handle = k.handle AND a.arrived_at::TIMESTAMP = k.known_at AND a.unit_id = k.known_unit_id)
+SELECT p.unit_id, p.handle, p.posted_at, s.known_at, s.known_unit_id, s.description, s.user_timezone, s.fav_number, s.tweet_count
+FROM posts p ASOF LEFT JOIN states s ON p.handle = s.handle AND p.posted_at > s.known_at"""
+
 ORACLES: dict[str, str] = {
+    "lookalike_handles": LOOKALIKE_HANDLES_SQL,
+    "profile_at_post_time": PROFILE_AT_POST_TIME_SQL,
     "dedupe_copies": DEDUPE_COPIES_SQL,
     "account_split_leakage": ACCOUNT_SPLIT_LEAKAGE_SQL,
     "arrival_lateness": ARRIVAL_LATENESS_SQL,

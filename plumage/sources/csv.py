@@ -41,6 +41,12 @@ def fields(record: Column | str, width: int = RECORD_WIDTH) -> Column:
     return F.transform(raw, value)
 
 
+def count_fields(record: Column | str) -> Column:
+    """The number of fields that ``fields`` finds in a record: 1 and its commas outside of quotes."""
+    outside = F.filter(F.split(record, '"', -1), lambda piece, i: i % 2 == 0)
+    return 1 + F.regexp_count(F.array_join(outside, ""), F.lit(","))
+
+
 def header_names(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
     """``(file, names)`` from line 1 of each file."""
     return lines.where(F.col("line_no") == 1).select("file", fields("line", width).alias("names"))

@@ -86,11 +86,12 @@ def _quote_keys(lines: DataFrame, chunk: int, skip_header: bool) -> DataFrame:
 
 def repair_records(lines: DataFrame, marker: str = LINE_BREAK_MARKER,
                    skip_header: bool = True, chunk: int = CHUNK,
-                   with_header: bool = False) -> DataFrame:
+                   with_header: bool = False, with_lines: bool = False) -> DataFrame:
     """``(file, first_line, record)``, rejoining quoted line breaks with ``marker``.
 
     ``with_header`` adds ``header``, the text of line 1 of the record's file,
     so that records can be parsed by name without joining on the file.
+    ``with_lines`` adds ``lines``, the number of lines the record is made of.
     """
     keyed = _quote_keys(lines, chunk, skip_header)
     if skip_header:
@@ -100,20 +101,21 @@ def repair_records(lines: DataFrame, marker: str = LINE_BREAK_MARKER,
     # A start line with an even number of quotes is a whole record by itself.
     alone = F.col("_start") & (F.col("_odd") == 0)
     single = keyed.where(alone & (F.col("line") != "")).select(
-        "file", "first_line", F.col("line").alias("record"), *extra)
+        "file", "first_line", F.col("line").alias("record"), *extra, F.lit(1).cast("bigint").alias("lines"))
     pieces = (keyed.where(~alone)
               .groupBy("file", "_chunk", "first_line")
               .agg(_joined(F.collect_list(F.struct("line_no", "line")), marker).alias("record"),
                    F.first("_exit_open").alias("_exit_open"), F.first("_last_odd").alias("_last_odd"),
-                   *[F.first(c).alias(c) for c in extra]))
+                   *[F.first(c).alias(c) for c in extra], F.count("*").alias("lines")))
     spans = ((F.floor(F.col("first_line") / chunk) != F.col("_chunk"))
              | (F.col("_exit_open") & (F.col("first_line") == F.col("_last_odd"))))
-    whole = pieces.where(~spans).select("file", "first_line", "record", *extra)
+    whole = pieces.where(~spans).select("file", "first_line", "record", *extra, "lines")
     merged = (pieces.where(spans).groupBy("file", "first_line")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "record"))),
                                             lambda x: x["record"]), marker).alias("record"),
-                   *[F.first(c).alias(c) for c in extra]))
-    return single.unionByName(whole).unionByName(merged)
+                   *[F.first(c).alias(c) for c in extra], F.sum("lines").alias("lines")))
+    records = single.unionByName(whole).unionByName(merged)
+    return records if with_lines else records.drop("lines")
 
 
 # Field-count repair ----------------------------------------------------

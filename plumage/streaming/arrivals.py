@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumage.functions.dates import parse_timestamp
-from plumage.operators.cleaning import clean_profiles
+from plumage.operators.cleaning import cast_numeric, clean_profiles, derive_columns, loss_reason
 from plumage.operators.models import predict, score
-from plumage.schema import CLASSES, KEY, LABEL, USED_COLUMNS
+from plumage.schema import CLASSES, CLEAN_COLUMNS, KEY, LABEL, USED_COLUMNS
 from plumage.session import exists, move
-from plumage.streaming.common import batch_writer, read_table_stream, run
+from plumage.streaming.common import batch_writer, read_newest_rows, read_table_stream, run
 
 
 def clean_arrivals(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
@@ -54,15 +54,45 @@ def lateness(arrivals: DataFrame, hours: int = 48) -> DataFrame:
     return counted.withColumn("late_share", F.col("late") / F.nullif("dated", F.lit(0)))
 
 
+def latest_states(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
+    """Each record once, as it was delivered last; states that arrived at the same time go by their values."""
+    state = F.struct(arrival_column, *USED_COLUMNS)
+    return arrivals.groupBy(KEY).agg(F.max(state).alias("state")).select(KEY, "state.*")
+
+
 def current_profiles(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
     """Each record once, cleaned, in the state that was delivered last.
 
     A record whose last state fails the cleaning rules is absent, even if an
-    earlier one passed.  States that arrived at the same time go by their values.
+    earlier one passed.
     """
-    state = F.struct(arrival_column, *USED_COLUMNS)
-    latest = arrivals.groupBy(KEY).agg(F.max(state).alias("state")).select(KEY, "state.*")
-    return clean_profiles(latest, passthrough=(arrival_column,))
+    return clean_profiles(latest_states(arrivals, arrival_column), passthrough=(arrival_column,))
+
+
+def deliveries(arrivals: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
+    """Each record with all its deliveries: arrival time and cleaned state, null where it fails the cleaning rules."""
+    clean = derive_columns(cast_numeric(arrivals.withColumn("_kept", loss_reason().isNull())))
+    state = F.when(F.col("_kept"), F.struct(*CLEAN_COLUMNS[1:]))
+    return (clean.select(KEY, F.struct(arrival_column, state.alias("state")).alias("delivery"))
+            .groupBy(KEY).agg(F.collect_set("delivery").alias("deliveries")))
+
+
+def profile_changes(delivered: DataFrame, arrival_column: str = "arrived_at") -> DataFrame:
+    """The deliveries of ``deliveries`` that changed their record's cleaned state.
+
+    ``change`` is ``added``, ``changed`` or ``removed``; a removed profile has
+    null in all other columns.
+    """
+    known = lambda delivery: delivery["state"].isNotNull()
+    ordered = F.array_sort("deliveries")
+    before = lambda i: F.when(i > 0, F.col("ordered")[F.greatest(i - 1, F.lit(0))]["state"])
+    marked = F.transform("ordered", lambda d, i: F.struct(
+        d[arrival_column].alias(arrival_column),
+        F.when(before(i).isNull() & known(d), "added").when(before(i).isNotNull() & ~known(d), "removed")
+        .when(before(i) != d["state"], "changed").alias("change"), d["state"].alias("state")))
+    return (delivered.withColumn("ordered", ordered)
+            .select(KEY, F.inline(F.filter(marked, lambda m: m["change"].isNotNull())))
+            .select(KEY, arrival_column, "change", "state.*"))
 
 
 def _keep_whole(result: DataFrame, table: str, checkpoint: str, wait: bool):
@@ -82,15 +112,40 @@ def lateness_stream(spark: SparkSession, path: str, schema: StructType, table: s
                        table, checkpoint, wait)
 
 
+def _keep_touched(result: DataFrame, table: str, checkpoint: str, wait: bool, transform=lambda batch: batch):
+    """Write only the keys that a batch touches; ``read_newest_rows`` puts the table together."""
+    query = (result.writeStream.outputMode("update").foreachBatch(batch_writer(table, transform))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return run(query) if wait else query
+
+
 def current_profiles_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, wait: bool = True):
-    """Keep ``current_profiles`` of all arrivals so far in ``table``.
+    """Keep the last delivered state of every record in ``table``; ``read_current_profiles`` reads it.
 
+    Each batch writes the records it touches, however large the table is.
     State is the last delivery of each record, without a watermark, so a
     redelivery counts however late it comes.
     """
-    return _keep_whole(current_profiles(read_table_stream(spark, path, schema, max_files_per_trigger)),
-                       table, checkpoint, wait)
+    return _keep_touched(latest_states(read_table_stream(spark, path, schema, max_files_per_trigger)),
+                         table, checkpoint, wait)
+
+
+def read_current_profiles(spark: SparkSession, table: str, arrival_column: str = "arrived_at") -> DataFrame:
+    """``current_profiles`` of all arrivals that ``current_profiles_stream`` has read so far."""
+    return clean_profiles(read_newest_rows(spark, table, KEY), passthrough=(arrival_column,))
+
+
+def profile_changes_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None, wait: bool = True):
+    """Write ``profile_changes`` of the records that each batch touches; ``read_newest_rows`` reads all.
+
+    State is the distinct deliveries of each record, of which there are few.  A
+    late delivery may alter what its successors changed, so a touched record's
+    changes are written together and take the place of its earlier ones.
+    """
+    return _keep_touched(deliveries(read_table_stream(spark, path, schema, max_files_per_trigger)),
+                         table, checkpoint, wait, profile_changes)
 
 
 class ArrivalScorer:

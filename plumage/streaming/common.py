@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,13 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/batch_id={max(done)}")
 
 
+def read_newest_rows(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The rows that each key's newest batch holds, of a table whose batches hold only the keys they touch."""
+    rows = spark.read.parquet(table)
+    newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination(timeout)

@@ -1,6 +1,15 @@
 """Account questions on small made-up records."""
 
+import os
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
 from plumage.operators import accounts
+from plumage.plans import catalog
+from plumage.plans.oracles import PROFILE_AT_POST_TIME_SQL
+from tests.conftest import data_dir
 
 
 def test_class_terms(spark):
@@ -20,3 +29,17 @@ def test_accuracy_by_familiarity(spark):
     got = {r.seen: (r.rows, r.majority_share, r.accuracy)
            for r in accounts.accuracy_by_familiarity(df, train).collect()}
     assert got == {True: (2, 0.5, 0.5), False: (2, 1.0, 1.0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_at_post_time_matches_sql(spark, folder):
+    sf_dir = os.path.join(data_dir(), folder)
+    con = duckdb.connect()
+    for name in ("profile_records", "profile_arrivals"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf_dir}/{name}.parquet'")
+    want = con.execute("SELECT * REPLACE (epoch_us(posted_at) AS posted_at, epoch_us(known_at) AS known_at) "
+                       f"FROM ({PROFILE_AT_POST_TIME_SQL})").fetchall()
+    got = catalog.profile_at_post_time(spark, sf_dir).withColumns(
+        {c: F.unix_micros(c) for c in ("posted_at", "known_at")}).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    assert sum(r.known_at is not None for r in got) > 100

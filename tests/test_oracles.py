@@ -59,6 +59,7 @@ QUERIES = {
     "account_split_leakage": catalog.account_split_leakage,
     "arrival_lateness": catalog.arrival_lateness,
     "log_loss": catalog.log_loss,
+    "lookalike_handles": catalog.lookalike_handles,
     "probability_calibration": catalog.probability_calibration,
 }
 

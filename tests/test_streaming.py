@@ -13,7 +13,7 @@ from plumage.sources.scan import read_lines
 from plumage.streaming import arrivals as sa
 from plumage.streaming import files as sf
 from plumage.streaming import metrics as sm
-from plumage.streaming.common import read_latest
+from plumage.streaming.common import read_latest, read_newest_rows
 
 
 def _same(a, b):
@@ -133,7 +133,44 @@ def test_current_profiles_keep_the_last_delivery(spark, sf001, scratch):
     last = arrivals.groupBy("unit_id").agg(F.max("arrived_at").alias("arrived_at"))
     want = clean_profiles(arrivals.join(last, ["unit_id", "arrived_at"]), passthrough=("arrived_at",)).distinct()
     assert want.count() < arrivals.select("unit_id").distinct().count()
-    _same(read_latest(spark, out), want)
+    _same(sa.read_current_profiles(spark, out), want)
+
+
+def test_a_small_batch_writes_only_the_profiles_it_touches(spark, sf001, scratch):
+    arrivals = spark.read.parquet(f"{sf001}/profile_arrivals.parquet")
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    arrivals.write.parquet(f"{src}/part-1")
+    sa.current_profiles_stream(spark, src, arrivals.schema, out, ckpt)
+    arrivals.orderBy("unit_id").limit(3).write.parquet(f"{src}/part-2")
+    sa.current_profiles_stream(spark, src, arrivals.schema, out, ckpt)
+    sizes = [r["count"] for r in spark.read.parquet(out).groupBy("batch_id").count().orderBy("batch_id").collect()]
+    assert sizes[0] > 300 and sizes[-1] <= 3
+    _same(sa.read_current_profiles(spark, out), sa.current_profiles(arrivals))
+
+
+def test_profile_changes_do_not_depend_on_the_order_of_reading(spark, sf001, scratch):
+    arrivals = spark.read.parquet(f"{sf001}/profile_arrivals.parquet")
+    # Made-up later deliveries: every seventh record comes again with a new text, then without one.
+    again = arrivals.where("unit_id % 7 = 0")
+    later = lambda hours, text: again.withColumns(
+        {"arrived_at": F.col("arrived_at") + F.expr(f"interval {hours} hours"), "text": text})
+    arrivals = arrivals.unionByName(later(900, F.lit("new"))).unionByName(later(1800, F.lit(None).cast("string")))
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    for _ in _drip(arrivals, src, 3, [F.desc("arrived_at"), "unit_id"]):
+        sa.profile_changes_stream(spark, src, arrivals.schema, out, ckpt)
+    got = read_newest_rows(spark, out, "unit_id")
+
+    clean = {(r.unit_id, r.arrived_at): r for r in clean_profiles(arrivals, passthrough=("arrived_at",)).collect()}
+    want, state = set(), {}
+    for key in sorted({(r.unit_id, r.arrived_at) for r in arrivals.select("unit_id", "arrived_at").collect()}):
+        new = clean.get(key) and tuple(clean[key])[1:-1]
+        old = state.get(key[0])
+        if new != old:
+            want.add((*key, "added" if old is None else "removed" if new is None else "changed", *(new or (None,) * 20)))
+        state[key[0]] = new
+    assert {r[2] for r in want} == {"added", "changed", "removed"}
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want
 
 
 def test_unlabelled_profiles_get_a_class_from_the_saved_forest(spark, sf0001, scratch, monkeypatch):
