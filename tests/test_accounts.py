@@ -43,3 +43,13 @@ def test_profile_at_post_time_matches_sql(spark, folder):
         {c: F.unix_micros(c) for c in ("posted_at", "known_at")}).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
     assert sum(r.known_at is not None for r in got) > 100
+
+
+def test_lookalike_handles(spark):
+    """Made-up handles: one inserted, deleted or replaced character makes a pair, two do not."""
+    handles = {"shika": 3, "shiza": 1, "shikan": 3, "Shika": 4, "shkia": 1, "aab": 1, "ab": 1, "": 1, "x": 1, "é": 2, None: 1}
+    rows = [(f"{h}{i}", h) for h, n in handles.items() for i in range(n)]
+    df = spark.createDataFrame([*rows, *rows[:4]], "unit_id string, handle string")
+    got = {tuple(r) for r in accounts.lookalike_handles(df).collect()}
+    assert got == {("shika", "shiza", 3, 1), ("shika", "shikan", 3, 3), ("Shika", "shika", 4, 3), ("aab", "ab", 1, 1),
+                   ("", "x", 1, 1), ("é", "", 2, 1), ("é", "x", 2, 1)}
