@@ -94,18 +94,21 @@ def learn_languages(labelled: DataFrame, sample_bytes: int = 3_000_000) -> Conte
     """Context trees from (doc_id, text, lang); None if no row has both text and language.
 
     Whole texts are taken by the hash of their doc_id, about ``sample_bytes``
-    of each language.  Their counts are added up by Spark; what reaches the
+    of each language and at least one document.  Their counts are added up by Spark; what reaches the
     driver is bounded by the sample.
     """
     known = labelled.where("text is not null and text <> '' and lang is not null")
-    sizes = {r.lang: r.size for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    # The chance of a document is a multiple of this.
+    unit = 2.0 ** -53
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(unit)
+    sizes = {r.lang: r for r in known.groupBy("lang").agg(
+        F.sum(F.octet_length("text")).alias("size"), F.min(chance).alias("least")).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
     share = F.create_map(*[x for name in languages for x in (
-        F.lit(name), F.lit(min(1.0, sample_bytes / sizes[name])))])[F.col("lang")]
+        F.lit(name), F.lit(max(min(1.0, sample_bytes / sizes[name].size), sizes[name].least + unit)))])[F.col("lang")]
     number = F.create_map(*[x for i, name in enumerate(languages) for x in (F.lit(name), F.lit(i))])[F.col("lang")]
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0 ** -53)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plumage.llm import queries
+from plumage.llm.language import learn_languages, predict_languages
 from plumage.llm.licenses import NOTICES, patience, scan_licenses
 from plumage.llm.search import largest_products
 
@@ -68,3 +69,11 @@ def test_largest_products(spark):
         best = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(700) if i != q)[:5]
         want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
     assert sorted(map(tuple, got)) == want
+
+
+def test_a_language_of_few_large_documents_is_learnt(spark):
+    """Made-up texts: a sample of a thousandth would miss each of the two."""
+    rows = [(1, "the cat is on the table " * 500, "en"), (2, "le chat est sur la table " * 500, "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_languages(docs, learn_languages(docs, sample_bytes=12)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "en", 2: "fr"}
