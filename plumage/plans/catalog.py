@@ -19,7 +19,9 @@ from plumage.operators import cleaning as cl
 from plumage.operators import dictionary as dic
 from plumage.operators import evaluation as ev
 from plumage.operators import models as md
+from plumage.operators import posts as po
 from plumage.operators import text as tx
+from plumage.operators.drift import feature_drift as drift_of_features
 from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array, fit_features
 from plumage.operators.split import hash_split, random_split, test_rows, train_rows
 from plumage.plans import jobs, selection
@@ -475,6 +477,22 @@ def suspect_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return selection.suspect_labels(cleaned(spark, sf_dir), run_folder(spark, "suspect_labels"))
 
 
+def _arrived_profiles(spark, sf_dir, work):
+    return write_table(sa.current_profiles(table(spark, sf_dir, "profile_arrivals")), f"{work}/current_profiles")
+
+
+def refresh_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forest against one that has also learnt from arrivals, on held-out arrivals."""
+    work = run_folder(spark, "refresh_model")
+    return selection.refresh_model(cleaned(spark, sf_dir), _arrived_profiles(spark, sf_dir, work), work)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far arrived profiles have moved from the training rows, per model input."""
+    training = train_rows(hash_split(cleaned(spark, sf_dir)))
+    return drift_of_features(training, _arrived_profiles(spark, sf_dir, run_folder(spark, "feature_drift")))
+
+
 # Export lines ----------------------------------------------------------
 
 def export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -554,20 +572,28 @@ def stream_score_arrivals(spark: SparkSession, sf_dir: str, work: str | None = N
     return spark.read.parquet(f"{work}/table")
 
 
+def _saved_forest(spark: SparkSession, sf_dir: str, work: str | None) -> sa.ArrivalScorer:
+    """The forest saved in ``work``, or one fitted on the training rows."""
+    def fit() -> sa.ArrivalScorer:
+        mi = _model_input(spark, sf_dir, "saved_forest")
+        forest = jobs.fit_models(mi, ("random_forest",))["random_forest"]
+        return sa.ArrivalScorer(mi.fitted.model, forest, mi.fitted.labels)
+
+    return sa.ArrivalScorer.saved(spark, f"{work or run_folder(spark, 'saved_forest')}/model", fit)
+
+
 def classify_unlabelled_profiles(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
     """A class for every record without an accepted label, from a saved forest.
 
     A later call with the same ``work`` folder reuses the forest, its
     dictionaries and text weights; by default each call fits them afresh.
     """
-    work = work or run_folder(spark, "classify_unlabelled_profiles")
+    return _saved_forest(spark, sf_dir, work).classify_unlabelled(profile_records(spark, sf_dir))
 
-    def fit() -> sa.ArrivalScorer:
-        mi = _model_input(spark, sf_dir, "classify_unlabelled_profiles")
-        forest = jobs.fit_models(mi, ("random_forest",))["random_forest"]
-        return sa.ArrivalScorer(mi.fitted.model, forest, mi.fitted.labels)
 
-    return sa.ArrivalScorer.saved(spark, f"{work}/model", fit).classify_unlabelled(profile_records(spark, sf_dir))
+def classify_accounts(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """A class for every account from all its records; ``work`` as in ``classify_unlabelled_profiles``."""
+    return _saved_forest(spark, sf_dir, work).classify_accounts(profile_records(spark, sf_dir))
 
 
 def stream_current_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -610,4 +636,21 @@ def arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_latest(spark, out)
 
 
+def _streamed_posts(spark, sf_dir, name):
+    schema = table(spark, sf_dir, "profile_arrivals").schema
+    out, ckpt = _stream_paths(spark, name)
+    sa.posts_stream(spark, table_path(sf_dir, "profile_arrivals"), schema, out, ckpt)
+    return read_newest_rows(spark, out, KEY)
+
+
+def posting_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each account posts in quick succession, from posts kept as a stream."""
+    return po.posting_bursts(_streamed_posts(spark, sf_dir, "posting_bursts"))
+
+
+def trending_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that most more accounts use than the week before, from posts kept as a stream."""
+    return po.trending_words(_streamed_posts(spark, sf_dir, "trending_words"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

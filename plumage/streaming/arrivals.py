@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from plumage.functions.dates import parse_timestamp
 from plumage.operators.cleaning import cast_numeric, clean_profiles, derive_columns, loss_reason
+from plumage.operators.dictionary import decode_column
 from plumage.operators.models import predict, score
+from plumage.operators.posts import read_posts
 from plumage.schema import CLASSES, CLEAN_COLUMNS, KEY, LABEL, USED_COLUMNS
 from plumage.session import exists, move
 from plumage.streaming.common import batch_writer, read_newest_rows, read_table_stream, run
@@ -148,6 +150,21 @@ def profile_changes_stream(spark: SparkSession, path: str, schema: StructType, t
                          table, checkpoint, wait, profile_changes)
 
 
+def posts_stream(spark: SparkSession, path: str, schema: StructType, table: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None, wait: bool = True):
+    """Keep every record's post, as last delivered, in ``table``; ``read_newest_rows`` reads it.
+
+    Each batch splits the texts of the records it touches into words and writes
+    those records only.  Reports such as ``posting_bursts`` and
+    ``trending_words`` can be drawn from the table at any time, so a late row
+    corrects them without any window ever closing.
+    """
+    arrivals = read_table_stream(spark, path, schema, max_files_per_trigger)
+    state = F.struct("arrived_at", "handle", "tweet_created", "text")
+    last = arrivals.groupBy(KEY).agg(F.max(state).alias("state")).select(KEY, "state.*")
+    return _keep_touched(last, table, checkpoint, wait, read_posts)
+
+
 class ArrivalScorer:
     """A fitted feature pipeline and a tree or forest, saved once and reloaded on restart."""
 
@@ -193,6 +210,31 @@ class ArrivalScorer:
         return score(self.tree, self.features.transform(cleaned), self.labels, (KEY, "given")).select(
             KEY, F.col("given").alias(LABEL), "predicted_label", F.array_max("probability").alias("confidence"))
 
+    def classify_accounts(self, records: DataFrame, account: str = "handle") -> DataFrame:
+        """One class per account from all its records, labelled or not.
+
+        Returns ``handle, records, predicted_label, confidence, agreement``: the
+        class with the largest mean probability, that mean, and the share of
+        records that point to this class on their own.  Ties go to the first class
+        of the dictionary; means are compared to twelve digits, as sums depend on
+        the order of rows.  Records must pass all cleaning rules but the one
+        for labels; copies count once, and records without an account are left out.
+        """
+        known = records.where(F.col(account).isNotNull()).withColumn(LABEL, F.lit(""))
+        cleaned = clean_profiles(known, classes=None, passthrough=(account,)).dropDuplicates([KEY])
+        scored = score(self.tree, self.features.transform(cleaned), self.labels, (account,))
+        places = range(len(self.labels))
+        first_largest = lambda values: F.array_position(values, F.array_max(values)) - 1
+        own = first_largest(F.slice("probability", 1, len(self.labels)))
+        means = [F.round(F.avg(F.col("probability")[i]), 12) for i in places]
+        votes = [F.count_if(F.col("own") == i) for i in places]
+        best = F.col("best").cast("int")
+        return (scored.withColumn("own", own).groupBy(account)
+                .agg(F.count(F.lit(1)).alias("records"), F.array(*means).alias("means"), F.array(*votes).alias("votes"))
+                .withColumn("best", first_largest(F.col("means")))
+                .select(account, "records", decode_column("best", self.labels).alias("predicted_label"),
+                        F.col("means")[best].alias("confidence"), (F.col("votes")[best] / F.col("records")).alias("agreement")))
+
 
 def score_arrivals_stream(spark: SparkSession, scorer: ArrivalScorer, path: str,
                           schema: StructType, table: str, checkpoint: str,
