@@ -21,6 +21,7 @@ from plumage.operators import evaluation as ev
 from plumage.operators import models as md
 from plumage.operators import posts as po
 from plumage.operators import text as tx
+from plumage.operators import wordsets
 from plumage.operators.drift import feature_drift as drift_of_features
 from plumage.operators.features import TEXT_AND_CATEGORY, FeatureSpec, as_array, fit_features
 from plumage.operators.split import hash_split, random_split, test_rows, train_rows
@@ -450,11 +451,21 @@ def accuracy_on_new_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.accuracy_by_familiarity(predicted, mi.train)
 
 
+def _words_of_accounts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Cleaned rows with their words, and the column of words of each text source."""
+    clean = cl.clean_profiles(profile_records(spark, sf_dir), passthrough=("handle",))
+    return (tx.term_counts(spread(clean.where("handle is not null"))),
+            {s: tx.TextColumns(s).words for s in ("text", "description")})
+
+
 def class_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that mark the accounts of each class."""
-    clean = cl.clean_profiles(profile_records(spark, sf_dir), passthrough=("handle",))
-    counted = tx.term_counts(spread(clean.where("handle is not null")))
-    return accounts.class_terms(counted, {s: tx.TextColumns(s).words for s in ("text", "description")})
+    return accounts.class_terms(*_words_of_accounts(spark, sf_dir))
+
+
+def class_word_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two or three words that together mark the accounts of a class."""
+    return wordsets.class_word_sets(*_words_of_accounts(spark, sf_dir))
 
 
 def lookalike_handles(spark: SparkSession, sf_dir: str) -> DataFrame:
