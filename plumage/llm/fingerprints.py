@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumage.llm.common import stored
@@ -20,6 +20,12 @@ WORDS = BITS // 64
 TERM = 2
 #: Votes are added up in eight-bit lanes, so a block holds at most 255 / 3 terms.
 LANES, BLOCK = U64(0x0101010101010101), 85
+#: Texts whose weighted terms have a cosine of 0.996 differ in about BITS * acos(0.996) / pi bits.
+RADIUS = round(BITS * math.acos(0.996) / math.pi)
+#: Tables of fingerprints, one for each block of 32 bits, and into how many pieces each is dealt.
+TABLES, PIECES = BITS // 32, 8
+#: So many fingerprints are compared at a time.
+COMPARED = 1 << 17
 SEEDS = np.arange(1, WORDS + 1, dtype=U64) * STEP
 
 
@@ -151,23 +157,66 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     return found.where("edge is null").select(*DIGEST.names).unionByName(ends)
 
 
-def within_radius(prints: DataFrame, radius: int = 7) -> DataFrame:
-    """(a, b, bits): all pairs of distinct fingerprints that differ in at most ``radius`` bits, a < b.
+def _count_in_table(asked: np.ndarray, prints: np.ndarray, times: np.ndarray, table: int, radius: int) -> np.ndarray:
+    """For each row of ``asked``, how many documents have close ``prints`` that no earlier table shows."""
+    found, step = np.zeros(len(asked), np.int64), max(1, COMPARED // len(asked))
+    for i in range(0, len(prints), step):
+        differ = asked[:, None] ^ prints[None, i:i + step]
+        near = np.bitwise_count(differ).sum(axis=2) <= radius
+        found += (near & ((differ == 0).argmax(axis=2) == table)) @ times[i:i + step]
+    return found
 
-    ``prints`` has a column fingerprint, in hex.  The bits are cut into
-    radius + 2 blocks.  Two fingerprints within the radius agree in at least
-    two blocks, so a table for each pair of blocks, keyed by their content,
-    finds them all.  Null fingerprints take no part; repeated ones count once.
+
+def count_close(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """(fingerprint, close): how many other documents have a fingerprint within ``radius`` bits, below ``TABLES``.
+
+    ``prints`` has a column fingerprint, in hex, and one row per document.  The
+    distinct fingerprints of rows where ``asked`` holds are looked up among
+    those of all rows.  Null fingerprints take no part.
+
+    The bits are cut into ``TABLES`` blocks, more than may differ, so two close
+    fingerprints agree in at least one.  Each block has a table of all
+    fingerprints, ordered by that block, in which a fingerprint meets those with
+    the same one.  A table is dealt out in ``PIECES``, each with all that is
+    looked up, so a block that very many texts share is split.
     """
-    digits, blocks = BITS // 4, radius + 2
-    cuts = [digits * i // blocks for i in range(blocks + 1)]
-    part = [F.substring("fingerprint", cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in range(blocks)]
-    tables = F.array(*[F.xxhash64(F.lit(i * blocks + j), part[i], part[j])
-                       for i, j in combinations(range(blocks), 2)])
-    keyed = (prints.select("fingerprint").where("fingerprint is not null").distinct()
-             .select("fingerprint", F.explode(tables).alias("key")))
-    pairs = (keyed.select("key", F.col("fingerprint").alias("a"))
-             .join(keyed.select("key", F.col("fingerprint").alias("b")), "key").where("a < b").drop("key").distinct())
-    word = lambda c, i: F.conv(F.substring(c, 8 * i + 1, 8), 16, 10).cast("long")
-    bits = sum((F.bit_count(word("a", i).bitwiseXOR(word("b", i))) for i in range(digits // 8)), F.lit(0))
-    return pairs.withColumn("bits", bits).where(F.col("bits") <= radius)
+    if not 0 <= radius < TABLES:
+        raise ValueError(f"radius {radius} is not below {TABLES}")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, np.zeros((0, TABLES), np.uint32)  # what is looked up at the latest place
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places, times = batch["place"].to_numpy(), batch["times"].to_numpy()
+            bits = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint32).reshape(-1, TABLES)
+            wanted = np.unique(places[times == 0])
+            if len(held) and places[0] == last:
+                wanted = np.union1d(wanted, places[:1])
+            names, counts = [], []
+            for place, start, end in zip(wanted.tolist(), np.searchsorted(places, wanted),
+                                         np.searchsorted(places, wanted, "right"), strict=True):
+                middle = start + np.count_nonzero(times[start:end] == 0)
+                own = np.concatenate([held, bits[start:middle]]) if place == last else bits[start:middle]
+                if middle < end:
+                    found = _count_in_table(own, bits[middle:end], times[middle:end], place >> 40, radius)
+                    names += [own[i].tobytes() for i in np.flatnonzero(found)]
+                    counts += found[found > 0].tolist()
+                if end == len(places):
+                    last, held = place, own
+            if last != places[-1]:
+                last, held = places[-1], held[:0]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(counts, pa.int64())], ["bits", "close"])
+
+    distinct = stored(prints.where("fingerprint is not null").groupBy(F.unhex("fingerprint").alias("bits"))
+                      .agg(F.count("*").alias("times"), F.max(F.coalesce(asked, F.lit(False))).alias("asked")), "fingerprints-distinct")
+    block = lambda t: F.conv(F.hex(F.substring("bits", BITS // 8 // TABLES * t + 1, BITS // 8 // TABLES)), 16, 10).cast("long")
+    place = lambda t, piece: F.lit(t << 40) + (piece.cast("long") * (1 << 32)) + block(t)
+    every = F.array(*[place(t, F.pmod(F.xxhash64("bits"), F.lit(PIECES))) for t in range(TABLES)])
+    each_piece = F.array(*[place(t, F.lit(piece)) for t in range(TABLES) for piece in range(PIECES)])
+    # What is looked up stands first at its place, with 0 documents.
+    tables = (distinct.select(F.explode(every).alias("place"), "times", "bits")
+              .unionByName(distinct.where("asked").select(F.explode(each_piece).alias("place"), F.lit(0).cast("long").alias("times"), "bits")))
+    return (tables.repartition("place").sortWithinPartitions("place", "times").mapInArrow(count, "bits binary, close long")
+            .groupBy("bits").agg((F.sum("close") - 1).alias("close"))
+            .select(F.lower(F.hex("bits")).alias("fingerprint"), "close"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.llm.common import word_count
-from plumage.llm.fingerprints import compare_neighbours
+from plumage.llm.fingerprints import compare_neighbours, count_close
 from plumage.llm.language import learn_languages, predict_languages
 from plumage.llm.licenses import scan_licenses
 from plumage.llm.lines import drop_repeated_lines
@@ -80,8 +80,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbour_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it, compared with each other and the next."""
-    return compare_neighbours(_table(spark, folder, "documents"))
+    """Fingerprints of every document and of an edited form of it, compared with each other and the next.
+
+    For every 100th document, ``close`` is the number of other documents with almost the same fingerprint.
+    """
+    found = compare_neighbours(_table(spark, folder, "documents"))
+    asked = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
+    return (found.where(asked).join(count_close(found, asked), "fingerprint", "left").select(*found.columns, "close")
+            .unionByName(found.where(~asked).withColumn("close", F.lit(None).cast("long"))))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

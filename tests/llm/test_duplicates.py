@@ -5,11 +5,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from plumage.llm.components import components
 from plumage.llm.dartminhash import dart_signatures
-from plumage.llm.fingerprints import BITS, compare_neighbours, within_radius
+from plumage.llm.fingerprints import BITS, compare_neighbours, count_close
 from plumage.llm.lines import drop_repeated_lines
 from plumage.llm.neardup import near_duplicates
 
@@ -137,13 +138,19 @@ def test_fingerprints_of_neighbours(spark):
         assert got[docs.index(text)].fingerprint == got[i].fingerprint
 
 
-def test_fingerprints_within_a_radius(spark):
+@pytest.mark.parametrize("radius", [7, 2])
+def test_close_fingerprints(spark, radius):
     draw = random.Random(5)
     prints = []
     for _ in range(20):
         own = draw.getrandbits(BITS)
-        prints += [own, *[own ^ sum(1 << b for b in draw.sample(range(BITS), n)) for n in (1, 5, 7, 8, 12)]]
-    names = [f"{p:064x}" for p in prints]
-    want = {(*sorted((a, b)), n) for a, b in combinations(names, 2) if (n := bin(int(a, 16) ^ int(b, 16)).count("1")) <= 7}
-    df = spark.createDataFrame([(n,) for n in [*names, *names[:5], None]], "fingerprint string")
-    assert {tuple(r) for r in within_radius(df, 7).select("a", "b", F.col("bits").cast("int")).collect()} == want
+        prints += [own, *[own ^ sum(1 << b for b in draw.sample(range(BITS), n)) for n in (1, 2, 3, 5, 7, 8, 12)]]
+    hot = draw.getrandbits(BITS - 32)  # many that agree in all blocks but one
+    prints += [hot + (1 << BITS - 32 + i % 32) for i in range(40)]
+    prints += prints[:5]
+    rows = [(i, f"{p:064x}") for i, p in enumerate(prints)]
+    want = {name: sum((p ^ int(name, 16)).bit_count() <= radius for p in prints) - 1 for i, name in rows if i % 3 == 0}
+    df = spark.createDataFrame([*rows, (999, None)], "doc_id long, fingerprint string").repartition(3)
+    got = count_close(df, F.col("doc_id") % 3 == 0, radius).collect()
+    assert {r.fingerprint: r.close for r in got} == want and len(got) == len(want)
+    assert count_close(df.limit(0), F.lit(True)).isEmpty()
