@@ -1,13 +1,14 @@
 """Mixing, sharding and packing keep their promises on uneven corpora; all rows are made up."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from plumage.llm.common import word_count
-from plumage.llm.mixing import mix_sources, taken_words
+from plumage.llm.mixing import GOLDEN, mix_sources, schedule, taken_words
 from plumage.llm.packing import best_fit, pack_documents
 from plumage.llm.sharding import shard_corpus
 
@@ -44,6 +45,26 @@ def test_mix_reaches_its_targets(spark):
         assert abs(early[s] / sum(early.values()) - total[s] / sum(total.values())) < 0.02
 
 
+def test_schedule_follows_the_golden_ratio(spark):
+    """Each slot is looked up one by one; a source without blocks gets none."""
+    blocks = {"a": 5, "b": 0, "c": 300, "d": 95}
+    got = schedule(spark.createDataFrame(list(blocks.items()), "kind string, blocks long"), 3000).collect()
+    ends = np.cumsum(list(blocks.values())) / sum(blocks.values())
+    want, used = set(), Counter()
+    for slot in range(3000):
+        kind = list(blocks)[np.searchsorted(ends, slot * GOLDEN % 1, "right")]
+        want.add((kind, used[kind], slot))
+        used[kind] += 1
+    assert {(r.kind, r.block, r.slot) for r in got} == want and len(got) == 3000
+
+
+def test_sizes_and_checksums_of_shards(spark):
+    texts = ["", None, "é海\U0001f600", "plain", "plain", "x" * 10_000]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: (r["size"], r.text_crc32) for r in shard_corpus(docs, 4).collect()}
+    assert got == {i: (len(t.encode()) + 1, zlib.crc32(t.encode())) for i, t in enumerate(x or "" for x in texts)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = shard_corpus(corpus(spark), 16).collect()
     load, slots, homes = Counter(), defaultdict(list), defaultdict(set)

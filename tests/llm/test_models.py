@@ -1,11 +1,18 @@
 """Languages, quality, licenses and vector search: held-out accuracy and brute force."""
 
+import re
+from collections import Counter, defaultdict
+from math import exp, inf, log2
+
 import numpy as np
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from plumage.llm import queries
 from plumage.llm.language import learn_languages, predict_languages
 from plumage.llm.licenses import NOTICES, patience, scan_licenses
+from plumage.llm.quality import STATISTICS, add_statistics, rule_score
 from plumage.llm.search import largest_products
 
 
@@ -77,3 +84,51 @@ def test_a_language_of_few_large_documents_is_learnt(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = predict_languages(docs, learn_languages(docs, sample_bytes=12)).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {1: "en", 2: "fr"}
+
+
+def code_length(text: bytes, samples: list[bytes], order: int = 3) -> float:
+    """The bits of a text, byte by byte, under contexts counted in the samples."""
+    seen = defaultdict(Counter)
+    for sample in samples:
+        padded = b"\n" * order + sample
+        for i in range(order, len(padded)):
+            for k in range(order + 1):
+                seen[padded[i - k:i]][padded[i]] += 1
+    padded, bits = b"\n" * order + text, 0.0
+    for i in range(order, len(padded)):
+        for k in range(order, -1, -1):
+            counts = seen.get(padded[i - k:i])
+            if counts and padded[i] in counts:
+                bits += log2((counts.total() + len(counts)) / counts[padded[i]])
+                break
+            bits += log2((counts.total() + len(counts)) / len(counts)) if counts else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_a_walk_through_the_bytes(spark):
+    rows = [(1, "the cat sat on the mat", "en"), (2, "The cap, the hat", "en"), (3, "le chat est là", "fr"), (4, "ça va, le chat?", "fr"),
+            (5, "", "fr"), (6, None, "fr"), (7, "no language", None)]
+    trees = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [t.encode() for t in ("the chat", "là-bas", "", "q", "the cat sat on the mat", "\n\nthe \U0001f600")]
+    want = [[code_length(t, [x.lower().encode() for _, x, lang in rows if lang == own and x]) for own in ("en", "fr")] for t in texts]
+    assert trees.languages == ["en", "fr"]
+    assert trees.text_bits(texts) == pytest.approx(np.array(want))
+
+
+def test_text_statistics_and_rules(spark):
+    """Each statistic is counted anew, and a score of two made-up rules worked out from them."""
+    texts = ["A plain line.\nA plain line.\n", "SALE 50% off!!! $$$ 1 2 3", "élan Été 海 x", "", None, " \t\n ", "one", "a a a a\x0bb"]
+    rules = {(("digits", -inf, 0.1),): 1.5, (("symbols", 0.0, 0.2), ("words", 2.0, inf)): -2.0}
+    df = add_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: r for r in df.select("doc_id", *STATISTICS, rule_score(0.25, rules).alias("score")).collect()}
+    for i, text in enumerate(t or "" for t in texts):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        share = lambda part, whole: part / whole if whole else 0.0
+        count = lambda pattern: share(len(regex.findall(pattern, text)), len(text))
+        want = [len(words), share(len(text), len(words)), count(r"[^\p{L}\p{N}\x20\x09-\x0D]"), count(r"\p{N}"), count(r"\p{Lu}"),
+                share(len(set(words)), len(words)), share(len(set(lines)), len(lines))]
+        assert [got[i][name] for name in STATISTICS] == pytest.approx(want), text
+        total = 0.25 + 1.5 * (want[3] <= 0.1) - 2.0 * (0 < want[2] <= 0.2 and want[0] > 2)
+        assert got[i].score == pytest.approx(1 / (1 + exp(-total)))
