@@ -46,6 +46,16 @@ def test_tree_and_forest(spark, sf0001):
     assert preds.count() == 2 * mi.rows.count()
 
 
+def test_training_rows_are_dealt_out_to_tasks_of_bounded_size(spark):
+    rows = spark.range(1000).coalesce(1).select(
+        F.col("id").alias("unit_id"), (F.col("id") % 3).cast("double").alias("label"), F.col("id").alias("features"))
+    dealt = md.training_rows(rows, most=100)
+    sizes = [r[0] for r in dealt.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110
+    assert dealt.exceptAll(rows.select("label", "features")).count() == 0 and dealt.count() == 1000
+    assert md.training_rows(rows, most=1000).rdd.getNumPartitions() == 1
+
+
 def test_train_and_compare_report(spark, sf0001):
     report = catalog.train_and_compare(spark, sf0001).collect()
     assert {(r.model, r.split) for r in report} == {
