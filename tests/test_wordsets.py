@@ -34,6 +34,7 @@ def test_class_word_sets(spark, monkeypatch, piece):
     """Made-up posts: some words go together in one class only; one account writes most of them."""
     monkeypatch.setattr(wordsets, "PIECE", piece)
     monkeypatch.setattr(wordsets, "SETS", 7)
+    monkeypatch.setattr(wordsets, "PIECES_PER_TASK", 15)
     draw = random.Random(4)
     rows = []
     for i in range(240):
