@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumage.llm.common import join_marks, marks
 from plumage.llm.components import components
 from plumage.llm.dartminhash import dart_signatures
 from plumage.llm.fingerprints import BITS, compare_neighbours, count_close
@@ -124,6 +125,30 @@ def test_code_and_lists_stay_whole(spark):
     assert [r.text for r in drop_repeated_lines(df).orderBy("doc_id").collect()] == docs
 
 
+def test_marks_part_rows_without_losing_a_partner(spark):
+    rows, own = spark.range(3000), F.xxhash64("id")
+    marked = marks(rows.where("id % 7 = 0").select(own))
+    some, others = ({r.id for r in join_marks(rows, own, marked, how).collect()} for how in ("left_semi", "left_anti"))
+    assert some | others == set(range(3000)) and not some & others
+    assert set(range(0, 3000, 7)) <= some and len(some) < 450
+
+
+def test_texts_without_repeats_are_not_moved(spark):
+    """Made-up texts, of which only the last two of each partition hold a repeated passage."""
+    passage = "\n".join(["It was a dark and stormy night", "the rain fell in torrents", "except at times"])
+    text = F.when(F.col("id") % 20 < 18, F.concat(F.lit("Text "), "id")).otherwise(F.concat("id", F.lit(f"\n{passage}")))
+    docs = spark.range(0, 60, 1, 3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = drop_repeated_lines(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r.removed_lines for r in rows) == 15 and len(rows) == 60
+    tasks = [{r.task for r in rows if r.doc_id // 20 == part and r.doc_id % 20 < 18} for part in range(3)]
+    assert [len(t) for t in tasks] == [1, 1, 1] and len(set.union(*tasks)) == 3
+
+
 def test_fingerprints_of_neighbours(spark):
     docs = [*texts(), "", "ünï \U0001f600"]
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(5)
